@@ -135,18 +135,19 @@ def lag_steps(
     return lagged.select(*bars.columns, F.inline(both))
 
 
-def expand_steps(steps: DataFrame, chunk: int = EXPANSION_CHUNK) -> DataFrame:
+def expand_steps(steps: DataFrame, chunk: int = EXPANSION_CHUNK, index: str | None = None) -> DataFrame:
     """One row per input row: repeat each step row ``_w`` times.
 
     Rows with at most ``chunk`` repeats are expanded in place.  Heavier rows are
     first cut into parts of ``chunk`` repeats, the parts are hash-distributed
     across tasks, and only then expanded, so one heavily repeated bar never
-    makes a single task emit all of its copies.
+    makes a single task emit all of its copies.  With ``index`` set, each copy
+    also gets its 0-based number within its step in that column.
     """
     cols = [c for c in steps.columns if c not in (WEIGHT, FIRST_STEP)]
     w = F.col(WEIGHT)
     light = steps.where(w <= chunk).select(
-        *cols, F.explode(F.array_repeat(F.lit(0), w.cast("int"))).alias("_copy")
+        *cols, F.posexplode(F.array_repeat(F.lit(0), w.cast("int"))).alias("_k", "_copy")
     )
     parts = steps.where(w > chunk).select(
         *cols,
@@ -155,8 +156,15 @@ def expand_steps(steps: DataFrame, chunk: int = EXPANSION_CHUNK) -> DataFrame:
     )
     spread = parts.repartition("_part", *cols[:2])
     size = F.least(F.lit(chunk), F.col("_total") - F.col("_part") * F.lit(chunk))
-    heavy = spread.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_copy"))
-    return light.unionByName(heavy).drop("_copy")
+    heavy = spread.select(
+        *cols,
+        "_part",
+        F.posexplode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_k", "_copy"),
+    ).withColumn("_k", F.col("_k") + F.col("_part") * F.lit(chunk)).drop("_part")
+    out = light.unionByName(heavy).drop("_copy")
+    if index is None:
+        return out.drop("_k")
+    return out.withColumnRenamed("_k", index)
 
 
 def _complete(steps: DataFrame, extra: list[str]) -> Column:
@@ -227,3 +235,51 @@ def complete_bars(bars: DataFrame) -> DataFrame:
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Drop rows holding a null or NaN in any column of ``subset`` (default all)."""
     return df.where(all_present(df, subset))
+
+
+def series_positions(
+    steps: DataFrame, key: str = TICKER, date: str = DATE, order: list[str] | None = None
+) -> DataFrame:
+    """Attach each step's place in its series: ``_pos_end`` and ``_series_len``.
+
+    A step standing for ``_w`` rows covers positions ``_pos_end - _w + 1`` to
+    ``_pos_end`` (1-based, in series order, a bar's first copy before its
+    repeats); ``_series_len`` is the number of rows of the ticker.  The running
+    count is taken per ticker and year, and each year is offset by the rows of
+    the ticker's earlier years (one summary row per ticker-year), so no window
+    holds more than a year of one ticker.
+    """
+    order = order or [c for c in TIE_ORDER if c in steps.columns]
+    seg = F.coalesce(F.year(F.col(date)), F.lit(NULL_DAY_KEY))
+    s = steps.withColumn(SEGMENT, seg)
+    sort = (
+        [F.col(date).asc_nulls_first()]
+        + [F.col(c).asc_nulls_first() for c in order]
+        + [F.col(FIRST_STEP).desc()]
+    )
+    running = Window.partitionBy(key, SEGMENT).orderBy(*sort).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    s = s.withColumn("_local_end", F.sum(WEIGHT).over(running))
+    per_ticker = Window.partitionBy(key).orderBy(SEGMENT)
+    totals = s.groupBy(key, SEGMENT).agg(F.sum(WEIGHT).alias("_seg_rows"))
+    totals = totals.select(
+        key,
+        SEGMENT,
+        F.coalesce(
+            F.sum("_seg_rows").over(per_ticker.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+        F.sum("_seg_rows").over(Window.partitionBy(key)).alias("_series_len"),
+    )
+    out = s.join(totals, [key, SEGMENT], "inner")
+    return out.withColumn("_pos_end", F.col("_offset") + F.col("_local_end")).drop(
+        "_offset", "_local_end", SEGMENT
+    )
+
+
+def expand_positions(steps: DataFrame, chunk: int = EXPANSION_CHUNK) -> DataFrame:
+    """Expand positioned steps into rows, each with its own 1-based ``_pos``."""
+    keep = steps.withColumn("_pos_start", F.col("_pos_end") - F.col(WEIGHT) + 1).drop("_pos_end")
+    rows = expand_steps(keep, chunk, index="_k")
+    return rows.withColumn("_pos", F.col("_pos_start") + F.col("_k")).drop("_pos_start", "_k")

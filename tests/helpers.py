@@ -25,15 +25,33 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    """Canonical text for non-float values: dates and midnight timestamps as YYYY-MM-DD."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if hasattr(v, "hour"):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        if ts == ts.normalize():
+            return ts.date().isoformat()
+        return ts.isoformat()
     if hasattr(v, "isoformat"):
-        return v.isoformat()[:10] if not hasattr(v, "hour") else str(v)
+        return v.isoformat()
+    if hasattr(v, "item"):
+        return v.item()
     return v
 
 
+def canonical(df: pd.DataFrame) -> pd.DataFrame:
+    """Values in a form both engines' results share (dates as text, nulls as None)."""
+    out = df.copy().astype(object)
+    for c in out.columns:
+        out[c] = [_norm(v) if not isinstance(v, float) else v for v in out[c].tolist()]
+    return out
+
+
 def rows_equal(a: pd.DataFrame, b: pd.DataFrame, keys: Iterable[str], rel: float = 1e-9) -> list[str]:
     """Differences between two frames matched on ``keys`` (empty when equal)."""
     keys = list(keys)

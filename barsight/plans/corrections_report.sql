@@ -1,10 +1,9 @@
 -- Corrected ticker-days with the latest final and latest correction close.
-WITH per_day AS (
-    SELECT ticker, "Date",
-           arg_max(close, (event_ts, update_id)) FILTER (WHERE status = 'final') AS final_close,
-           arg_max(close, (event_ts, update_id)) FILTER (WHERE status = 'correction') AS corrected_close,
-           count(*) FILTER (WHERE status = 'correction') AS n_corrections
-    FROM bar_updates GROUP BY ticker, "Date"
-)
-SELECT ticker, "Date", final_close, corrected_close, corrected_close - final_close AS close_change
-FROM per_day WHERE n_corrections > 0
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, "Date", status ORDER BY event_ts DESC, update_id DESC) AS rn
+    FROM bar_updates WHERE status IN ('final', 'correction')
+),
+corrected AS (SELECT ticker, "Date", close AS corrected_close FROM ranked WHERE status = 'correction' AND rn = 1),
+final AS (SELECT ticker, "Date", close AS final_close FROM ranked WHERE status = 'final' AND rn = 1)
+SELECT c.ticker, c."Date", f.final_close, c.corrected_close, c.corrected_close - f.final_close AS close_change
+FROM corrected c LEFT JOIN final f ON c.ticker = f.ticker AND c."Date" = f."Date"

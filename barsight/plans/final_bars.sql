@@ -1,10 +1,6 @@
 -- Latest final or correction revision per ticker and date (event time, then update id).
-WITH settled AS (SELECT * FROM bar_updates WHERE status IN ('final', 'correction'))
-SELECT ticker, "Date",
-       arg_max(open, (event_ts, update_id)) AS open,
-       arg_max(high, (event_ts, update_id)) AS high,
-       arg_max(low, (event_ts, update_id)) AS low,
-       arg_max(close, (event_ts, update_id)) AS close,
-       arg_max(volume, (event_ts, update_id)) AS volume,
-       arg_max(status, (event_ts, update_id)) AS status
-FROM settled GROUP BY ticker, "Date"
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, "Date" ORDER BY event_ts DESC, update_id DESC) AS rn
+    FROM bar_updates WHERE status IN ('final', 'correction')
+)
+SELECT ticker, "Date", open, high, low, close, volume, status FROM ranked WHERE rn = 1

@@ -1,13 +1,9 @@
 -- Average daily return over the merged history, dates from 2024-10-01.
-WITH settled AS (
-    SELECT ticker, "Date",
-           arg_max(open, (event_ts, update_id)) AS open,
-           arg_max(high, (event_ts, update_id)) AS high,
-           arg_max(low, (event_ts, update_id)) AS low,
-           arg_max(close, (event_ts, update_id)) AS close,
-           arg_max(volume, (event_ts, update_id)) AS volume
-    FROM bar_updates WHERE status IN ('final', 'correction') GROUP BY ticker, "Date"
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, "Date" ORDER BY event_ts DESC, update_id DESC) AS rn
+    FROM bar_updates WHERE status IN ('final', 'correction')
 ),
+settled AS (SELECT ticker, "Date", open, high, low, close, volume FROM ranked WHERE rn = 1),
 merged AS (
     SELECT ticker, "Date", open, high, low, close, volume FROM price_bars b
     WHERE NOT EXISTS (SELECT 1 FROM settled s WHERE s.ticker = b.ticker AND s."Date" = b."Date")

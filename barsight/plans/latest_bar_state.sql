@@ -1,11 +1,6 @@
 -- Latest revision of each ticker and date by event time, ties by the larger update id.
-SELECT ticker, "Date",
-       arg_max(update_id, (event_ts, update_id)) AS update_id,
-       arg_max(status, (event_ts, update_id)) AS status,
-       arg_max(open, (event_ts, update_id)) AS open,
-       arg_max(high, (event_ts, update_id)) AS high,
-       arg_max(low, (event_ts, update_id)) AS low,
-       arg_max(close, (event_ts, update_id)) AS close,
-       arg_max(volume, (event_ts, update_id)) AS volume,
-       max(event_ts) AS event_ts
-FROM bar_updates GROUP BY ticker, "Date"
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, "Date" ORDER BY event_ts DESC, update_id DESC) AS rn
+    FROM bar_updates
+)
+SELECT ticker, "Date", update_id, status, open, high, low, close, volume, event_ts FROM ranked WHERE rn = 1

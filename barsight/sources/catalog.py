@@ -134,15 +134,38 @@ def register_table(
 ) -> DataFrame:
     """Register existing Parquet data at ``path`` as ``database.table`` and read it.
 
-    For a partitioned table the partition folders are recovered into the
-    catalog; without that step the table would read as empty.
+    Data columns and any ``key=value`` partition folders are inferred from the
+    files.  For a partitioned table the partition folders are then recovered
+    into the catalog; without that step the table would read as empty.
+    ``partitioned_by`` names the partition column the caller expects.
     """
     ensure_database(spark, database)
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    clause = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
-    # Let Spark infer the data columns and the partition column type from the files.
-    spark.sql(f"CREATE TABLE {name} USING parquet{clause} LOCATION '{path}'")
-    if partitioned_by:
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    parts = [c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
+    if partitioned_by is not None and parts != [partitioned_by]:
+        raise ValueError(f"{path} is partitioned by {parts}, expected [{partitioned_by!r}]")
+    if parts:
         spark.catalog.recoverPartitions(f"{database}.{table}")
     return spark.table(f"{database}.{table}")
+
+
+def overwrite_partitions(df: DataFrame, database: str, table: str, path: str, by: str) -> None:
+    """Replace only the partitions of ``database.table`` that ``df`` has rows for.
+
+    Written at the table's folder with a dynamic partition overwrite (other
+    partitions are left as they are), then new partition folders are
+    recovered into the catalog and cached file listings refreshed.
+    """
+    spark = df.sparkSession
+    writers = max(spark.sparkContext.defaultParallelism, 1)
+    (
+        df.repartitionByRange(writers, by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(by)
+        .parquet(path)
+    )
+    spark.catalog.recoverPartitions(f"{database}.{table}")
+    spark.catalog.refreshTable(f"{database}.{table}")

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the revision feed and continuous file ingest."""

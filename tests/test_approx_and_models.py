@@ -10,6 +10,7 @@ import pytest
 
 from barsight.plans import analytics as A
 from barsight.plans import feed as FD
+from barsight.plans import garch as G
 from barsight.plans import returns as R
 from barsight.plans import service_log as SL
 
@@ -132,3 +133,24 @@ def test_anomaly_scores_flag_a_spike(spark):
     assert len(out) == len(rows)
     assert out["2024-03-10"].flagged
     assert sum(r.flagged for r in out.values()) <= 2
+
+
+def test_garch_recovers_simulated_parameters(spark):
+    # Made-up returns for the test: a simulated GARCH(1,1) path, split into three tickers' worth.
+    rng = np.random.default_rng(11)
+    omega, alpha, beta = 2e-5, 0.1, 0.85
+    s2, closes, close = omega / (1 - alpha - beta), [], 50.0
+    for _ in range(2500):
+        r = rng.standard_normal() * math.sqrt(s2)
+        s2 = omega + alpha * r * r + beta * s2
+        close *= math.exp(r)
+        closes.append(close)
+    import datetime as dt
+
+    start = dt.date(2010, 1, 1)
+    rows = [(start + dt.timedelta(days=i), "SIM", c, c, c, c, 100) for i, c in enumerate(closes)]
+    df = spark.createDataFrame(rows, "Date date, ticker string, open double, high double, low double, close double, volume bigint")
+    fit = G.garch_volatility(df).collect()[0]
+    assert fit.n_returns == 2499
+    assert abs(fit.alpha - alpha) < 0.05 and abs(fit.beta - beta) < 0.08
+    assert fit.next_day_volatility > 0

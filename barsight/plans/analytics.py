@@ -282,14 +282,14 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
         return [med.alias(f"{col}_med")]
 
     centres = rows.groupBy("ticker").agg(*robust("_ret"), *robust("_range"), *robust("_lvol"))
-    rows = rows.join(centres, "ticker")
+    rows = join_small(rows, centres, "ticker")
     spreads = rows.groupBy("ticker").agg(
         *[
             F.percentile_approx(F.abs(F.col(c) - F.col(f"{c}_med")), 0.5, 1000).alias(f"{c}_mad")
             for c in ("_ret", "_range", "_lvol")
         ]
     )
-    rows = rows.join(spreads, "ticker")
+    rows = join_small(rows, spreads, "ticker")
 
     def z(c: str) -> F.Column:
         scale = F.col(f"{c}_mad") * 1.4826

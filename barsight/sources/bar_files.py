@@ -91,46 +91,62 @@ def parse_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFra
 
     Output: file_path, line_no, line, blank (bool), reason (null when the line
     is accepted or blank) and the typed values ticker, Date, close, volume
-    (null unless accepted).
+    (null unless accepted).  The work runs as successive projections, so each
+    field is split, cleaned and parsed once per line.
     """
     heads = file_headers(lines)
     body = lines.where(F.col("line_no") > 1)
     body = join_small(body, heads, "file_path", "left", max_rows=max_broadcast_files)
-    body = body.withColumn("_fields", split_fields(F.col("line")))
     has_header = F.lit(True)
     for name in REQUIRED_COLUMNS:
         has_header = has_header & F.coalesce(F.col(f"_i_{name}") > 0, F.lit(False))
-
-    date_text, ticker, close_text, volume_text = (_field(n) for n in REQUIRED_COLUMNS)
-    parsed_date = parse_bar_date(date_text)
-    close_null = close_text.isin(*NULL_PRICE_MARKERS)
-    close_value = _number(close_text)
+    body = body.select(
+        "file_path",
+        "line_no",
+        "line",
+        is_blank(F.col("line")).alias("blank"),
+        has_header.alias("_has_header"),
+        F.size("_hfields").alias("_n_header"),
+        *[F.col(f"_i_{n}") for n in REQUIRED_COLUMNS],
+        split_fields(F.col("line")).alias("_fields"),
+    )
+    body = body.select(
+        "file_path", "line_no", "line", "blank", "_has_header",
+        (F.size("_fields") == F.col("_n_header")).alias("_count_ok"),
+        *[_field(n).alias(f"_t_{n}") for n in REQUIRED_COLUMNS],
+    )
+    volume_text = F.col("_t_volume")
     volume_dec = F.when(volume_text.rlike(NUMBER), volume_text.try_cast("decimal(38,10)"))
-    volume_whole = volume_dec.isNotNull() & (volume_dec == F.floor(volume_dec))
-    volume_value = F.when(volume_whole, volume_dec.try_cast("bigint"))
-    volume_ok = (volume_text == "") | volume_value.isNotNull()
-
-    blank = is_blank(F.col("line"))
+    body = body.select(
+        "file_path", "line_no", "line", "blank", "_has_header", "_count_ok",
+        F.col("_t_ticker").alias("_ticker"),
+        parse_bar_date(F.col("_t_Date")).alias("_date"),
+        F.col("_t_close").isin(*NULL_PRICE_MARKERS).alias("_close_null"),
+        _number(F.col("_t_close")).alias("_close"),
+        (volume_text == "").alias("_volume_empty"),
+        F.when(volume_dec == F.floor(volume_dec), volume_dec.try_cast("bigint")).alias("_volume"),
+    )
     reason = (
-        F.when(blank, F.lit(None).cast("string"))
-        .when(~has_header, F.lit("bad_header"))
-        .when(F.size("_fields") != F.size("_hfields"), F.lit("field_count"))
-        .when(parsed_date.isNull(), F.lit("bad_date"))
-        .when(ticker == "", F.lit("empty_ticker"))
-        .when(~close_null & close_value.isNull(), F.lit("bad_close"))
-        .when(~volume_ok, F.lit("bad_volume"))
+        F.when(F.col("blank"), F.lit(None).cast("string"))
+        .when(~F.col("_has_header"), F.lit("bad_header"))
+        .when(~F.col("_count_ok"), F.lit("field_count"))
+        .when(F.col("_date").isNull(), F.lit("bad_date"))
+        .when(F.col("_ticker") == "", F.lit("empty_ticker"))
+        .when(~F.col("_close_null") & F.col("_close").isNull(), F.lit("bad_close"))
+        .when(~F.col("_volume_empty") & F.col("_volume").isNull(), F.lit("bad_volume"))
     )
-    accepted = ~blank & reason.isNull()
+    body = body.withColumn("reason", reason)
+    accepted = ~F.col("blank") & F.col("reason").isNull()
     return body.select(
         "file_path",
         "line_no",
         "line",
-        blank.alias("blank"),
-        reason.alias("reason"),
-        F.when(accepted, ticker).alias("ticker"),
-        F.when(accepted, parsed_date).alias("Date"),
-        F.when(accepted & ~close_null, close_value).alias("close"),
-        F.when(accepted, volume_value).alias("volume"),
+        "blank",
+        "reason",
+        F.when(accepted, F.col("_ticker")).alias("ticker"),
+        F.when(accepted, F.col("_date")).alias("Date"),
+        F.when(accepted & ~F.col("_close_null"), F.col("_close")).alias("close"),
+        F.when(accepted, F.col("_volume")).alias("volume"),
     )
 
 

@@ -28,6 +28,8 @@ adaptive skew handling, so one very large file is still read by many tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,15 +223,15 @@ def resent_files(lines: DataFrame) -> DataFrame:
 def lines_from_files(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """Read text files as (file_path, line_no, line) rows.
 
-    Each file is read whole (``wholetext``) and split on line feeds, which
-    keeps line numbers exact; delivered files are bounded in size.  The path is
-    shown relative to ``base`` when given.
+    Each file is read whole (``binaryFile`` source, one row per file) and split
+    on line feeds, which keeps line numbers exact; delivered files are bounded
+    in size.  The path is shown relative to ``base`` when given.
     """
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
-    name = F.input_file_name()
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    name = F.col("path")
     if base is not None:
-        name = F.regexp_replace(name, "^.*?" + base.rstrip("/") + "/", "")
-    return lines_from_text(raw.select(name.alias("file_path"), "value"))
+        name = F.regexp_replace(name, "^.*?" + re.escape(base.rstrip("/")) + "/", "")
+    return lines_from_text(raw.select(name.alias("file_path"), F.col("content").cast("string").alias("value")))
 
 
 def lines_from_text(files: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +31,8 @@ def read_landed_files(spark: SparkSession, landing: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing)
-    root = landing.rstrip("/") + "/"
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + root.split(":", 1)[-1].replace(".", r"\."), "")
+    root = landing.rstrip("/").split(":", 1)[-1] + "/"
+    relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root), "")
     name = F.coalesce(F.col("file_path"), relative)
     return files.select(name.alias("file_path"), F.col("content").cast("string").alias("value"))
 

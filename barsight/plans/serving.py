@@ -100,6 +100,15 @@ def metric_records(df: DataFrame) -> DataFrame:
     return rendered.withColumn("record", record)
 
 
+def to_records(df: DataFrame, as_json: bool = False) -> DataFrame:
+    """A result as service records: string-valued columns, or one JSON ``record`` column.
+
+    Nulls stay null (JSON null in a record); see :func:`metric_records`.
+    """
+    out = metric_records(df)
+    return out.select("record") if as_json else out.drop("record")
+
+
 def validate_range_requests(requests: DataFrame) -> DataFrame:
     """Check the bounds of every logged daily-average-return request.
 

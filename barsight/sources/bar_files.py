@@ -48,10 +48,10 @@ NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def clean_field(c: Column) -> Column:
     """Strip surrounding spaces and carriage returns, then enclosing double quotes."""
-    trimmed = F.regexp_replace(c, r"^[ \r]+|[ \r]+$", "")
+    trimmed = F.btrim(c, F.lit(" \r"))
     quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
-    unquoted = F.when(quoted, F.regexp_replace(trimmed, r'^"|"$', "")).otherwise(trimmed)
-    return F.regexp_replace(unquoted, r"^ +| +$", "")
+    inner = trimmed.substr(F.lit(2), F.length(trimmed) - 2)
+    return F.btrim(F.when(quoted, inner).otherwise(trimmed), F.lit(" "))
 
 
 def split_fields(line: Column) -> Column:
@@ -81,7 +81,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     pos = F.col(f"_i_{name}")
-    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+    return F.when(pos > 0, clean_field(F.try_element_at(F.col("_fields"), pos)))
 
 
 def _number(c: Column) -> Column:
@@ -94,10 +94,16 @@ def parse_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFra
     Output: file_path, line_no, line, blank (bool), reason (null when the line
     is accepted or blank) and the typed values ticker, Date, close, volume
     (null unless accepted).  The work runs as successive projections, so each
-    field is split, cleaned and parsed once per line.
+    line is split once and only the four bound fields are cleaned and parsed.
     """
+    spark = lines.sparkSession
     heads = file_headers(lines)
     body = lines.where(F.col("line_no") > 1)
+    cores = spark.sparkContext.defaultParallelism
+    if body.rdd.getNumPartitions() < cores:
+        # Parsing costs far more CPU than reading; a scan of a few large files
+        # yields few partitions, so spread the lines (of one file too) over the cores.
+        body = body.repartition(cores, "file_path", "line_no")
     body = join_small(body, heads, "file_path", "left", max_rows=max_broadcast_files)
     has_header = F.lit(True)
     for name in REQUIRED_COLUMNS:
@@ -110,7 +116,7 @@ def parse_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFra
         has_header.alias("_has_header"),
         F.size("_hfields").alias("_n_header"),
         *[F.col(f"_i_{n}") for n in REQUIRED_COLUMNS],
-        split_fields(F.col("line")).alias("_fields"),
+        F.split(F.col("line"), ",", -1).alias("_fields"),
     )
     body = body.select(
         "file_path", "line_no", "line", "blank", "_has_header",

@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the plans that it checks.
+"""Answer SQL kept beside the plans that it checks.
 
 Each ``<name>.sql`` file in this package states, in DuckDB SQL over the bar
 tables, what the query of the same name returns.  The test suite runs the SQL

@@ -175,6 +175,19 @@ def _complete(steps: DataFrame, extra: list[str]) -> Column:
     return cond
 
 
+def simple_returns_of(steps: DataFrame) -> DataFrame:
+    """Complete simple-return steps from lag steps (see :func:`simple_return_steps`)."""
+    steps = steps.withColumn("daily_return", F.try_divide(F.col(CLOSE), F.col("lag_close")) - 1)
+    return steps.where(_complete(steps, ["lag_close", "daily_return"]))
+
+
+def log_returns_of(steps: DataFrame) -> DataFrame:
+    """Complete log-return steps from lag steps (see :func:`log_return_steps`)."""
+    ratio = F.try_divide(F.col(CLOSE), F.col("lag_close"))
+    steps = steps.withColumn("daily_return", F.when(ratio > 0, F.ln(ratio)))
+    return steps.where(_complete(steps, ["lag_close", "daily_return"]))
+
+
 def simple_return_steps(bars: DataFrame) -> DataFrame:
     """Complete weighted steps with ``daily_return = close / lag_close - 1``.
 
@@ -183,9 +196,7 @@ def simple_return_steps(bars: DataFrame) -> DataFrame:
     are dropped; a dropped row's close still serves as the next row's previous
     close, because the lag is taken before the filter.
     """
-    steps = lag_steps(bars)
-    steps = steps.withColumn("daily_return", F.try_divide(F.col(CLOSE), F.col("lag_close")) - 1)
-    return steps.where(_complete(steps, ["lag_close", "daily_return"]))
+    return simple_returns_of(lag_steps(bars))
 
 
 def log_return_steps(bars: DataFrame) -> DataFrame:
@@ -194,10 +205,7 @@ def log_return_steps(bars: DataFrame) -> DataFrame:
     Null when the previous close is null or zero or the ratio is not positive,
     so zero and negative prices drop rows that the simple return keeps.
     """
-    steps = lag_steps(bars)
-    ratio = F.try_divide(F.col(CLOSE), F.col("lag_close"))
-    steps = steps.withColumn("daily_return", F.when(ratio > 0, F.ln(ratio)))
-    return steps.where(_complete(steps, ["lag_close", "daily_return"]))
+    return log_returns_of(lag_steps(bars))
 
 
 def previous_close(bars: DataFrame) -> DataFrame:

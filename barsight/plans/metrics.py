@@ -18,21 +18,27 @@ from __future__ import annotations
 import logging
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsight.functions.columns import as_percent
 from barsight.operators.moments import step_count, step_mean, step_stddev
-from barsight.operators.series import log_return_steps, simple_return_steps
+from barsight.operators.series import (
+    WEIGHT,
+    lag_steps,
+    log_return_steps,
+    log_returns_of,
+    simple_return_steps,
+    simple_returns_of,
+)
 from barsight.sources.catalog import (
     Workspace,
-    checkpoint_root,
     new_workspace,
     publish_partitioned,
     publish_single_file,
     publish_table,
     read_metric_table,
-    stage_table,
 )
 from barsight.sources.tables import read_price_bars
 
@@ -106,8 +112,13 @@ def average_daily_return(bars: DataFrame) -> DataFrame:
     Rounding happens once, after averaging.  Dates without a complete return
     are absent.
     """
+    return average_daily_return_of(simple_return_steps(bars))
+
+
+def average_daily_return_of(returns: DataFrame) -> DataFrame:
+    """:func:`average_daily_return` from complete simple-return steps."""
     return (
-        simple_return_steps(bars)
+        returns
         .groupBy("Date")
         .agg(as_percent(step_mean("daily_return")).alias("average_return"))
         .select(F.col("Date").alias("date"), "average_return")
@@ -135,10 +146,15 @@ def ticker_volatility(bars: DataFrame, periods_per_year: int = 1) -> DataFrame:
     annualized; any other value multiplies by its square root before rounding.
     Null for a ticker with one usable return; absent with none.
     """
+    return ticker_volatility_of(log_return_steps(bars), periods_per_year)
+
+
+def ticker_volatility_of(returns: DataFrame, periods_per_year: int = 1) -> DataFrame:
+    """:func:`ticker_volatility` from complete log-return steps."""
     sd = step_stddev("daily_return")
     if periods_per_year != 1:
         sd = sd * F.lit(math.sqrt(periods_per_year))
-    return log_return_steps(bars).groupBy("ticker").agg(as_percent(sd).alias("annualized_volatility"))
+    return returns.groupBy("ticker").agg(as_percent(sd).alias("annualized_volatility"))
 
 
 def most_volatile_stock(bars: DataFrame) -> DataFrame:
@@ -185,28 +201,56 @@ def publish_most_volatile_stock(bars: DataFrame, ws: Workspace) -> DataFrame:
     return read_metric_table(bars.sparkSession, ws.database, MOST_VOLATILE_STOCK)
 
 
+def highest_average_traded_value_of(steps: DataFrame) -> DataFrame:
+    """:func:`highest_average_traded_value` from lag steps (weighted rows, nothing dropped)."""
+    tv = traded_value_column()
+    w = F.col(WEIGHT)
+    per_date = steps.groupBy("Date").agg(
+        (F.sum(tv * w) / F.sum(F.when(tv.isNotNull(), w))).alias("average_traded_value")
+    )
+    return (
+        per_date.select(F.col("Date").alias("date"), "average_traded_value")
+        .orderBy(F.col("average_traded_value").desc_nulls_last(), F.col("date").asc_nulls_last())
+        .limit(1)
+    )
+
+
 def refresh_metrics(bars: DataFrame, ws: Workspace) -> DataFrame:
     """Rebuild all three metric tables from one read of the bars.
 
-    The bars are read once and staged as Parquet in the checkpoint folder; the
-    three jobs read the staged copy.  Each table is replaced whole, so a run
-    after an interrupted one leaves complete tables and no stale partition.
-    Returns one row per table: ``table_name``, ``row_count`` (rows it holds).
+    The bars are read once into their weighted lag steps (copies collapsed,
+    previous close attached), which are persisted and shared: the return
+    average, the traded-value day and the volatility all derive from them, so
+    the series window also runs once.  A lost cached block is recomputed from
+    its lineage.  Each table is replaced whole, so a run after an interrupted
+    one leaves complete tables and no stale partition.  Returns one row per
+    table: ``table_name``, ``row_count`` (rows it holds).
     """
     spark = bars.sparkSession
-    checkpoint_root(spark)
-    staged = stage_table(bars, "refresh-bars")
-    log_rows_read(staged, "refresh_metrics")
-    publish_partitioned(
-        average_daily_return(staged), ws.database, AVERAGE_DAILY_RETURN, ws.path(AVERAGE_DAILY_RETURN)
-    )
-    publish_single_file(
-        highest_average_traded_value(staged),
-        ws.database,
-        HIGHEST_AVERAGE_TRADED_VALUE,
-        ws.path(HIGHEST_AVERAGE_TRADED_VALUE),
-    )
-    publish_table(most_volatile_stock(staged), ws.database, MOST_VOLATILE_STOCK, ws.path(MOST_VOLATILE_STOCK))
+    steps = lag_steps(bars).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = steps.agg(F.sum(WEIGHT)).first()[0] or 0
+        log.info("refresh_metrics: loaded %d rows", n)
+        publish_partitioned(
+            average_daily_return_of(simple_returns_of(steps)),
+            ws.database,
+            AVERAGE_DAILY_RETURN,
+            ws.path(AVERAGE_DAILY_RETURN),
+        )
+        publish_single_file(
+            highest_average_traded_value_of(steps),
+            ws.database,
+            HIGHEST_AVERAGE_TRADED_VALUE,
+            ws.path(HIGHEST_AVERAGE_TRADED_VALUE),
+        )
+        publish_table(
+            ticker_volatility_of(log_returns_of(steps)),
+            ws.database,
+            MOST_VOLATILE_STOCK,
+            ws.path(MOST_VOLATILE_STOCK),
+        )
+    finally:
+        steps.unpersist()
     return metric_row_counts(spark, ws)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barsight.plans import metrics as M
 
+# Made-up bars for the tests; the expected answers are worked out by hand.
 BASIC = [
     ("2024-01-02", "AAA", 100.0, 1000),
     ("2024-01-03", "AAA", 110.0, 1500),

@@ -177,15 +177,14 @@ def bars_on_closed_days(bars: DataFrame, listings: DataFrame, trading_days: Data
     )
 
 
-def missing_trading_days(bars: DataFrame, listings: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """Days a listed ticker should have traded by its exchange calendar but has no bar.
+def expected_trading_days(bars: DataFrame, listings: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Days each listed ticker should trade: ticker, exchange, day.
 
     Open days are weekdays not listed as closed for the exchange (half days are
     open).  For each listing: open days from ``listed_on`` up to the day before
-    ``delisted_on`` (no bound while listed), and never after the latest bar date.
-    Expected days are generated per listing, the closed days removed with a
-    broadcast anti-join, and the days with a bar removed with a shuffle
-    anti-join on (ticker, day).  Output: ticker, exchange, day.
+    ``delisted_on`` (no bound while listed), and never after the latest bar
+    date.  Days are generated per listing (output-sized work) and the closed
+    days removed with a broadcast anti-join.
     """
     last = bars.agg(F.max("Date").alias("last")).first()["last"]
     if last is None:
@@ -196,9 +195,38 @@ def missing_trading_days(bars: DataFrame, listings: DataFrame, trading_days: Dat
         .select("ticker", "exchange", F.explode(F.sequence(F.col("listed_on"), end)).alias("day"))
         .where(~_is_weekend(F.col("day")))
     )
-    open_days = join_small(expected, _closed_days(trading_days), ["exchange", "day"], "left_anti")
-    traded = bars.where(F.col("Date").isNotNull()).select("ticker", F.col("Date").alias("day")).distinct()
-    return open_days.join(traded, ["ticker", "day"], "left_anti").select("ticker", "exchange", "day")
+    return join_small(expected, _closed_days(trading_days), ["exchange", "day"], "left_anti")
+
+
+def _traded_days(bars: DataFrame) -> DataFrame:
+    return bars.where(F.col("Date").isNotNull()).select("ticker", F.col("Date").alias("day")).distinct()
+
+
+def missing_trading_days(bars: DataFrame, listings: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Days a listed ticker should have traded by its exchange calendar but has no bar.
+
+    The expected days (:func:`expected_trading_days`) minus the days with a bar
+    of exactly that ticker, by a shuffle anti-join on (ticker, day).  Output:
+    ticker, exchange, day.
+    """
+    expected = expected_trading_days(bars, listings, trading_days)
+    return expected.join(_traded_days(bars), ["ticker", "day"], "left_anti").select("ticker", "exchange", "day")
+
+
+def ticker_coverage_by_year(bars: DataFrame, listings: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Per listed ticker and calendar year: open days, days with a bar, and their ratio.
+
+    Output: ticker, exchange, year, open_days, traded_days (open days with at
+    least one bar), coverage = traded_days / open_days.  Bars on closed days
+    are not counted.
+    """
+    expected = expected_trading_days(bars, listings, trading_days)
+    traded = _traded_days(bars).withColumn("_traded", F.lit(1))
+    marked = expected.join(traded, ["ticker", "day"], "left")
+    per_year = marked.groupBy("ticker", "exchange", F.year("day").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("open_days"), F.count("_traded").alias("traded_days")
+    )
+    return per_year.withColumn("coverage", F.col("traded_days") / F.col("open_days"))
 
 
 # ---------------------------------------------------------------------------
@@ -242,6 +270,13 @@ def run_bars_on_closed_days(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def run_ticker_coverage_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each listed ticker's open days per year that have a bar."""
+    return ticker_coverage_by_year(
+        read_price_bars(spark, tables), read_listings(spark, tables), read_trading_days(spark, tables)
+    )
+
+
 def run_missing_trading_days(spark: SparkSession, tables: str) -> DataFrame:
     """Expected trading days without a bar, per listed ticker."""
     return missing_trading_days(

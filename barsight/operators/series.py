@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.columns import NULL_DAY_KEY, all_present, orderable_columns, value_present
+from barsight.sources.catalog import checkpoint_root
 
 TICKER = "ticker"
 DATE = "Date"
@@ -259,7 +260,10 @@ def series_positions(
     """
     order = order or [c for c in TIE_ORDER if c in steps.columns]
     seg = F.coalesce(F.year(F.col(date)), F.lit(NULL_DAY_KEY))
-    s = steps.withColumn(SEGMENT, seg)
+    # Both the running count and the per-year totals read the steps; materialise
+    # them once in the checkpoint folder instead of deriving them twice.
+    checkpoint_root(steps.sparkSession)
+    s = steps.withColumn(SEGMENT, seg).checkpoint()
     sort = (
         [F.col(date).asc_nulls_first()]
         + [F.col(c).asc_nulls_first() for c in order]

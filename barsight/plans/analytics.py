@@ -274,7 +274,9 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
         F.when((F.col("high") > 0) & (F.col("low") > 0), F.ln(F.col("high") / F.col("low"))).alias("_range"),
         F.when(F.col("volume") > 0, F.ln(F.col("volume").cast("double"))).alias("_lvol"),
     )
-    returns = steps.groupBy("ticker", "Date", "close").agg(F.avg("daily_return").alias("_ret"))
+    # The returns are read by three passes (centres, spreads, scores): materialise them once.
+    checkpoint_root(bars.sparkSession)
+    returns = steps.groupBy("ticker", "Date", "close").agg(F.avg("daily_return").alias("_ret")).checkpoint()
     rows = measures.join(returns, ["ticker", "Date", "close"], "left")
 
     def robust(col: str) -> list[F.Column]:

@@ -29,6 +29,7 @@ from barsight.operators.series import (
     traded_value,
 )
 from barsight.plans import metrics as M
+from barsight.sources.catalog import checkpoint_root
 from barsight.sources.tables import read_listings, read_price_bars
 
 # Buckets of the return histogram: whole percents, clamped to this range.
@@ -186,14 +187,16 @@ def volatility_forecast_model(bars: DataFrame, size: int = 20) -> DataFrame:
 
     A sample is a row at position t >= 20 of a series with at least t + 20
     rows: x is the rolling volatility ending at t, y the one ending at t + 20
-    (the next 20 returns).  Output: n_samples, intercept, slope, r2.  The pairs
-    are matched by an equi-join on (ticker, position); the fit is one global
-    aggregate.
+    (the next 20 returns).  Output: n_samples, intercept, slope, r2.  The
+    rolling volatilities are materialised once in the checkpoint folder, the
+    pairs are matched by an equi-join on (ticker, position) of that table with
+    itself, and the fit is one global aggregate.
     """
+    checkpoint_root(bars.sparkSession)
     rows = expand_positions(series_positions(log_return_steps(bars)))
     vol = _rolling_stddev(rows, size).select(
         "ticker", "_pos", "_series_len", (F.col("_sd") * 100).alias("v")
-    )
+    ).checkpoint()
     x = vol.where(F.col("_pos") + size <= F.col("_series_len")).select(
         "ticker", (F.col("_pos") + size).alias("_target"), F.col("v").alias("x")
     )

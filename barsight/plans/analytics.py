@@ -221,7 +221,9 @@ def kmeans_ticker_clusters(bars: DataFrame, k: int = 8, seed: int = 7, max_round
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    features = ticker_features(bars)
+    # One row per ticker, read by every round: materialise it once.
+    checkpoint_root(bars.sparkSession)
+    features = ticker_features(bars).checkpoint()
     n = features.count()
     if n == 0:
         return features.withColumn("cluster", F.lit(0))

@@ -89,3 +89,21 @@ def test_file_ingest_restart(spark):
     assert got.exceptAll(want).count() == 0
     rejected = SF.read_ingested(spark, bad, ["file_path", "line_no", "line", "reason"])
     assert rejected.exceptAll(B.rejected_lines(B.parse_lines(lines))).count() == 0
+
+
+def test_windowed_counts_restart_emits_each_window_once(spark, feed):
+    root = tempfile.mkdtemp(prefix="windows-")
+    source, sink, checkpoint = (os.path.join(root, n) for n in ("source", "sink", "checkpoint"))
+    first, second = _split(feed, "received_at")
+    first.write.parquet(source)
+    U.start_windowed_counts(U.read_update_stream(spark, source, 1), sink, checkpoint).awaitTermination()
+    second.write.mode("append").parquet(source)
+    query = U.start_windowed_counts(U.read_update_stream(spark, source, 1), sink, checkpoint)
+    query.awaitTermination()
+    emitted = spark.read.parquet(sink).select("ticker", "window_start", "n_updates", "last_close")
+    keys = emitted.groupBy("ticker", "window_start").count()
+    assert keys.where(F.col("count") > 1).count() == 0
+    everything = emitted.unionByName(U.open_windows(feed, U.final_watermark(query)))
+    batch = U.open_windows(feed, None)
+    assert everything.count() == batch.count()
+    assert everything.exceptAll(batch).count() == 0

@@ -153,6 +153,27 @@ def ticker_variants(bars: DataFrame) -> DataFrame:
     )
 
 
+def bars_outside_listing(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Bars dated before their ticker's listing or on or after its delisting day.
+
+    Bars are joined to the master on the exact ticker (broadcast after a size
+    check); bars without a listing or without a date are not reported.  One
+    row per such bar, repeats included: ticker, Date, listed_on, delisted_on,
+    issue (``before_listing`` or ``after_delisting``).
+    """
+    joined = join_small(
+        bars.where(F.col("Date").isNotNull()).select("ticker", "Date"),
+        listings.select("ticker", "listed_on", "delisted_on"),
+        "ticker",
+    )
+    issue = F.when(F.col("Date") < F.col("listed_on"), F.lit("before_listing")).when(
+        F.col("delisted_on").isNotNull() & (F.col("Date") >= F.col("delisted_on")), F.lit("after_delisting")
+    )
+    return joined.select("ticker", "Date", "listed_on", "delisted_on", issue.alias("issue")).where(
+        F.col("issue").isNotNull()
+    )
+
+
 def _closed_days(trading_days: DataFrame) -> DataFrame:
     return trading_days.where(F.col("session") == "closed").select("exchange", "day").distinct()
 
@@ -270,6 +291,11 @@ def run_bars_on_closed_days(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def run_bars_outside_listing(spark: SparkSession, tables: str) -> DataFrame:
+    """Bars dated outside their ticker's listing window."""
+    return bars_outside_listing(read_price_bars(spark, tables), read_listings(spark, tables))
+
+
 def run_ticker_coverage_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each listed ticker's open days per year that have a bar."""
     return ticker_coverage_by_year(

@@ -32,6 +32,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsight.functions.dates import parse_bar_date
 from barsight.operators.joins import join_small
@@ -260,12 +261,17 @@ def read_bars_csv(spark: SparkSession, path: str, infer: bool = False, date_form
     default every column is read as text and the known columns are converted:
     ``Date`` with ``date_format`` (or the supported vendor styles), ``close``
     to double and ``volume`` to a whole number; unparseable values become null
-    and other columns stay text.
+    and other columns stay text.  The header of the first file fixes the
+    columns, and every other file's header is checked against it: a file whose
+    header differs fails the read instead of having its columns bound by
+    position.
     """
     reader = spark.read.option("header", True)
     if infer:
         return reader.option("inferSchema", True).csv(path)
-    raw = reader.option("inferSchema", False).option("enforceSchema", False).csv(path)
+    names = reader.option("inferSchema", False).csv(path).columns
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    raw = reader.schema(schema).option("enforceSchema", False).csv(path)
     out = raw
     if "Date" in raw.columns:
         text = F.trim(F.col("Date"))

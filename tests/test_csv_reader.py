@@ -52,3 +52,13 @@ def test_lines_from_files_numbers_lines(spark):
     assert [r.line_no for r in lines] == [1, 2, 3, 4]
     assert lines[0].line == "Date,ticker,close,volume"
     assert {r.file_path for r in lines} == {"bars.csv"}
+
+
+def test_typed_read_rejects_files_with_other_headers(spark):
+    import pytest
+
+    folder = write_csv(TIE_OVERFLOW)
+    with open(os.path.join(folder, "swapped.csv"), "w") as f:
+        f.write("ticker,Date,close,volume\nBIG,2024-01-04,1.0,1\n")
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_bars_csv(spark, folder).collect()

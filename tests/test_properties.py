@@ -70,7 +70,7 @@ bar = st.tuples(
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(base=st.lists(bar, min_size=0, max_size=25), repeat=st.lists(st.integers(0, 24), max_size=6))
 def test_series_matches_brute_force(spark, base, repeat):
     rows = list(base) + [base[i] for i in repeat if i < len(base)]

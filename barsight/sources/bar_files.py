@@ -89,6 +89,20 @@ def _number(c: Column) -> Column:
     return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
+def whole_number(c: Column) -> Column:
+    """A count written as a number with zero fraction, as a long; otherwise null.
+
+    Plain notation is judged by its digits (``100``, ``100.0``, ``100.``), so
+    no fraction is lost to rounding; exponent notation (``1.5e3``) by its
+    decimal value.
+    """
+    plain = c.rlike(r"^[+-]?[0-9]+(\.0*)?$")
+    exponent = c.rlike(NUMBER) & c.rlike("[eE]")
+    value = c.try_cast("decimal(38,18)")
+    whole = plain | (exponent & (value == F.floor(value)))
+    return F.when(whole, value.try_cast("bigint"))
+
+
 def parse_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
     """Classify every line after the header.
 
@@ -125,7 +139,6 @@ def parse_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFra
         *[_field(n).alias(f"_t_{n}") for n in REQUIRED_COLUMNS],
     )
     volume_text = F.col("_t_volume")
-    volume_dec = F.when(volume_text.rlike(NUMBER), volume_text.try_cast("decimal(38,10)"))
     body = body.select(
         "file_path", "line_no", "line", "blank", "_has_header", "_count_ok",
         F.col("_t_ticker").alias("_ticker"),
@@ -133,7 +146,7 @@ def parse_lines(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFra
         F.col("_t_close").isin(*NULL_PRICE_MARKERS).alias("_close_null"),
         _number(F.col("_t_close")).alias("_close"),
         (volume_text == "").alias("_volume_empty"),
-        F.when(volume_dec == F.floor(volume_dec), volume_dec.try_cast("bigint")).alias("_volume"),
+        whole_number(volume_text).alias("_volume"),
     )
     reason = (
         F.when(F.col("blank"), F.lit(None).cast("string"))
@@ -280,7 +293,5 @@ def read_bars_csv(spark: SparkSession, path: str, infer: bool = False, date_form
     if "close" in raw.columns:
         out = out.withColumn("close", _number(F.trim(F.col("close"))))
     if "volume" in raw.columns:
-        v = F.trim(F.col("volume"))
-        dec = F.when(v.rlike(NUMBER), v.try_cast("decimal(38,10)"))
-        out = out.withColumn("volume", F.when(dec == F.floor(dec), dec.try_cast("bigint")))
+        out = out.withColumn("volume", whole_number(F.trim(F.col("volume"))))
     return out

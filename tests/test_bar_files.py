@@ -162,6 +162,9 @@ def test_made_up_edge_lines(spark):
         ("f.csv", 7, "abc,20240105,x,100,USD"),
         ("f.csv", 8, "abc,20240105,1.5,100.5,USD"),
         ("f.csv", 9, "abc,20240105,1.5"),
+        ("f.csv", 10, "abc,20240105,1.5,100.00000000001,USD"),
+        ("f.csv", 11, "abc,20240105,1.5,1.5e3,USD"),
+        ("f.csv", 12, "abc,20240105,1.5,100.,USD"),
         ("g.csv", 1, "Date,ticker,close"),
         ("g.csv", 2, "2024-01-05,abc,1.0"),
     ]
@@ -174,7 +177,13 @@ def test_made_up_edge_lines(spark):
         ("f.csv", 7): "bad_close",
         ("f.csv", 8): "bad_volume",
         ("f.csv", 9): "field_count",
+        ("f.csv", 10): "bad_volume",
         ("g.csv", 2): "bad_header",
     }
     ok = {r.line_no: (r.ticker, str(r.Date), r.close, r.volume) for r in B.accepted_bars(parsed).collect()}
-    assert ok == {2: ("abc", "2024-01-05", 1.5, 100), 3: ("abc", "2024-01-05", None, None)}
+    assert ok == {
+        2: ("abc", "2024-01-05", 1.5, 100),
+        3: ("abc", "2024-01-05", None, None),
+        11: ("abc", "2024-01-05", 1.5, 1500),
+        12: ("abc", "2024-01-05", 1.5, 100),
+    }

@@ -38,3 +38,21 @@ def test_ticker_variants(spark):
     bars = spark.createDataFrame([("ABC",), ("abc",), (" ABC ",), ("ABC",), ("XYZ",)], "ticker string")
     got = {(r.canonical, r.ticker, r.n_rows) for r in ticker_variants(bars).collect()}
     assert got == {("ABC", "ABC", 2), ("ABC", "abc", 1), ("ABC", " ABC ", 1)}
+
+
+def test_dedup_bars_on_odd_tables(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from barsight.plans.quality import dedup_bars
+    from barsight.sources.tables import read_price_bars
+    from conftest import tables_root
+
+    bars = read_price_bars(spark, os.path.join(tables_root(), "odd"))
+    out = dedup_bars(bars)
+    dated = bars.where(F.col("Date").isNotNull())
+    assert out.count() == dated.select("ticker", "Date").distinct().count()
+    assert out.groupBy("ticker", "Date").count().where(F.col("count") > 1).count() == 0
+    # Every kept row is one of the input rows (nulls and NaN compare equal here).
+    assert out.exceptAll(dated.distinct()).count() == 0

@@ -93,7 +93,7 @@ def _step(table, block, parts, replies, id_column, text_column, length, schema)
     edges = np.zeros(len(data) + 1, np.int8)
     edges[at] += 1
     edges[at + length] -= 1
-    removed = np.cumsum(edges[:-1], dtype=np.int32) > 0
+    removed = np.cumsum(edges[:-1], dtype=np.int32 if length > 2**15 else np.int16) > 0
     return extend(table, schema, _result(data, bounds, removed))
 
 
@@ -145,15 +145,21 @@ def _strings(data, anchor, start, size, ids, length) -> list[bytes]:
 
 
 def _result(data: np.ndarray, bounds: np.ndarray, removed: np.ndarray) -> dict[str, pa.Array]:
-    total = np.concatenate([[0], np.cumsum(removed)])
+    full = np.diff(bounds) > 0
+
+    def count(flags: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(full), np.int64)
+        if full.any():
+            found[full] = np.add.reduceat(flags, bounds[:-1][full], dtype=np.int64)
+        return found
+
+    n_removed = count(removed)
     opens = removed.copy()
     opens[1:] &= ~removed[:-1]
-    firsts = bounds[:-1][np.diff(bounds) > 0]
-    opens[firsts] = removed[firsts]
-    spans = np.concatenate([[0], np.cumsum(opens)])
-    kept, ends = data[~removed], bounds - total[bounds]
-    texts = [kept[a:b].tobytes() for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
-    return {"kept": pa.array(texts, pa.binary()), "n_bytes": pa.array(np.diff(bounds)), "n_removed": pa.array(np.diff(total[bounds])), "n_spans": pa.array(np.diff(spans[bounds]))}
+    opens[bounds[:-1][full]] = removed[bounds[:-1][full]]
+    kept, ends = data[~removed], np.append(0, np.cumsum(np.diff(bounds) - n_removed)).tolist()
+    texts = [kept[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+    return {"kept": pa.array(texts, pa.binary()), "n_bytes": pa.array(np.diff(bounds)), "n_removed": pa.array(n_removed), "n_spans": pa.array(count(opens))}
 
 
 def _shared_anchors(asked: list[list[bytes]], common: int) -> list[list[bytes]]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from barsight.llm.frames import extend, extended
 from barsight.llm.rounds import Replies, cuts, fold, in_rounds, messages, pack, pack_flags, pack_sorted, unfold, unpack, unpack_flags, unpack_sorted
 from barsight.llm.suffix_order import sort_suffixes
-from barsight.llm.text_arrays import byte_sums, chunks, every, stretch, utf8
+from barsight.llm.text_arrays import byte_sums, chunks, every, mix, stretch, utf8
 
 GRAM = 16
 ANCHOR_BITS = 48
@@ -109,7 +109,7 @@ def _anchored(data: np.ndarray, bounds: np.ndarray, length: int):
             width *= 2
         rest = span - width
         least = np.minimum(least[: max(0, len(least) - rest)], least[rest:])
-        least = least >> np.uint64(64 - ANCHOR_BITS)
+        least = mix(least) >> np.uint64(64 - ANCHOR_BITS)  # smallest hashes are all small; spread them over the partitions
         inside = np.ones(len(least) + 1, bool)
         for s, e in zip(own.tolist(), own[1:].tolist(), strict=False):
             inside[max(s, e - length + 1) : e] = False

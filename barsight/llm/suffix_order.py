@@ -32,13 +32,14 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
         alone = np.bincount(rank, minlength=len(rank))[rank[tied]] == 1
         tied = tied[~alone]
     if depth < length and len(tied):
-        tails = [data[s + depth : s + length].tobytes() for s in starts[order[tied]].tolist()]
+        text = data.tobytes()
         edges = np.flatnonzero(np.diff(rank[tied], prepend=-1, append=-1)).tolist()
         for a, b in zip(edges, edges[1:], strict=False):
             at = int(tied[a])
-            members = order[at : at + b - a].tolist()
-            for group in blind_trie(tails[a:b]):
-                order[at : at + len(group)] = [members[i] for i in group]
+            members = order[at : at + b - a].copy()
+            tails = [text[s + depth : s + length] for s in starts[members].tolist()]
+            for group in blind_trie(tails):
+                order[at : at + len(group)] = members[group]
                 rank[at : at + len(group)] = at
                 at += len(group)
     return order, rank

@@ -50,6 +50,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
 def _step(table, block, parts, replies, text_column, order, schema) -> pa.Table:
     data, bounds = utf8(table[text_column])
     hashes, _, firsts = word_hashes(data, bounds, lower=True)
+    del _, data
     texts = np.arange(len(bounds) - 1)
     begins, ends = firsts[:-1] + 2 * texts, firsts[1:] + 2 * texts + 1
     token = np.full(len(hashes) + 2 * len(texts), _BEGIN)
@@ -59,6 +60,7 @@ def _step(table, block, parts, replies, text_column, order, schema) -> pa.Table:
     here = np.flatnonzero(inner)
     inner[ends] = False
     token[inner] = hashes
+    del inner, hashes
     learn = np.repeat(~table["held_out"].to_numpy(), np.diff(firsts) + 1)
     told = iter(replies)
 
@@ -68,6 +70,7 @@ def _step(table, block, parts, replies, text_column, order, schema) -> pa.Table:
             history = gram[here - 1]
             gram[here] = mix(history * np.uint64(0x2545F4914F6CDD1D) + token[here])
         keys, first, same = np.unique(gram[here], return_index=True, return_inverse=True)
+        same = same.astype(np.int32)
         cut = cuts(keys, parts)
         reply = next(told, None)
         if reply is None:

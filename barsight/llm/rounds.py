@@ -118,35 +118,36 @@ def _first(step, parts: int):
 def _later(step, parts: int, last: bool):
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
         block = table["__block"][0].as_py()
-        told = told.sort_by([("round", "ascending"), ("__part", "ascending")])
-        replies: Replies = []
-        for number, data in zip(told["round"].to_pylist(), told["data"].to_pylist(), strict=True):
-            while len(replies) <= number:
-                replies.append([])
-            replies[number].append(data)
+        rows = sorted(zip(told["round"].to_pylist(), told["__part"].to_pylist(), told["data"].to_pylist(), strict=True), key=lambda r: r[:2])
+        replies: Replies = [[] for _ in range(rows[-1][0] + 1)]
+        for number, _, data in rows:
+            if number < len(replies) - 1:  # an earlier round's answers, all in one row
+                size = (len(data) - 1) // int.from_bytes(data[-1], "little")
+                replies[number] = [data[i : i + size] for i in range(0, len(data) - 1, size)]
+            else:
+                replies[number].append(data)
         out = step(table, block, parts, replies)
         if last:
             return out
-        # Earlier answers go along by way of the partition with this block's number.
-        return pa.concat_tables([out, _addressed(told, block)])
+        return pa.concat_tables([out, _carried(replies, block)])
 
     return run
 
 
-def _addressed(kept: pa.Table, block: int) -> pa.Table:
-    """Answers on their way through: the partition that gave them moves into the data."""
-    data = [[*d, p.to_bytes(4, "little")] for d, p in zip(kept["data"].to_pylist(), kept["__part"].to_pylist(), strict=True)]
-    n = kept.num_rows
-    return pa.table([pa.array([block] * n, pa.int32()), pa.array([block] * n, pa.int32()), kept["round"], pa.array(data, pa.list_(pa.binary()))], schema=_ARROW)
+def _carried(replies: Replies, block: int) -> pa.Table:
+    """Earlier answers, a row for each round, that go along by way of the partition with this block's number."""
+    n = len(replies)
+    rows = [[*(part for reply in told for part in reply), len(told).to_bytes(4, "little")] for told in replies]
+    return pa.table([pa.array([block] * n, pa.int32()), pa.array([block] * n, pa.int32()), pa.array(range(n), pa.int32()), pa.array(rows, pa.list_(pa.binary()))], schema=_ARROW)
 
 
 def _answer(answer, number: int):
     def run(table: pa.Table) -> pa.Table:
         rows = sorted(zip(table["__block"].to_pylist(), table["__part"].to_pylist(), table["round"].to_pylist(), table["data"].to_pylist(), strict=True), key=lambda r: (r[2], r[0]))
-        now = [r for r in rows if r[2] == number]
-        out = [(b, int.from_bytes(d[-1], "little"), r, d[:-1]) for b, _, r, d in rows if r < number]
-        if now:
-            out += [(b, p, r, d) for (b, p, r, _), d in zip(now, answer([r[3] for r in now]), strict=True)]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), _ARROW.types, strict=True)], schema=_ARROW)
+        asked = [r for r in rows if r[2] == number]
+        told = [r for r in rows if r[2] < number]
+        if asked:
+            told += [(*r[:3], data) for r, data in zip(asked, answer([r[3] for r in asked]), strict=True)]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*told, strict=True), _ARROW.types, strict=True)], schema=_ARROW)
 
     return run

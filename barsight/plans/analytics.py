@@ -209,14 +209,16 @@ def _distance_to_own(assigned: DataFrame, centres: list[tuple[float, float]]) ->
     return assigned.withColumn("_d", (F.col("x1") - cx) ** 2 + (F.col("x2") - cy) ** 2)
 
 
-def kmeans_ticker_clusters(bars: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_ticker_clusters(bars: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """Cluster tickers by (mean return, volatility) into min(k, tickers) groups.
 
     Spark ML's k-means gives the starting centres; Lloyd rounds (assign to the
     nearest centre, move each centre to the mean of its members) then run as
     DataFrame aggregates until no ticker changes cluster, so every ticker's own
     centre is its nearest.  An emptied cluster restarts from the point farthest
-    from its centre.  Output: ticker, x1, x2, cluster.
+    from its centre.  Tickers with equal features stay together, so there are no
+    more groups than different feature points.  Not settling within
+    ``max_rounds`` is an error.  Output: ticker, x1, x2, cluster.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -231,6 +233,7 @@ def kmeans_ticker_clusters(bars: DataFrame, k: int = 8, seed: int = 7, max_round
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    k = len(centres)
     assigned = _nearest(features, centres)
     for _ in range(max_rounds):
         means = assigned.groupBy("cluster").agg(F.avg("x1").alias("cx"), F.avg("x2").alias("cy")).collect()
@@ -247,8 +250,8 @@ def kmeans_ticker_clusters(bars: DataFrame, k: int = 8, seed: int = 7, max_round
         stable = not empty and moved.isEmpty()
         centres, assigned = new_centres, reassigned
         if stable:
-            break
-    return assigned.select("ticker", "x1", "x2", "cluster")
+            return assigned.select("ticker", "x1", "x2", "cluster")
+    raise RuntimeError(f"tickers still change cluster after {max_rounds} rounds")
 
 
 def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:

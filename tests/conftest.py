@@ -8,10 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def tables_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    return os.environ["TEST_DATA_DIR"]
+from helpers import tables_root
 
 
 @pytest.fixture(scope="session")

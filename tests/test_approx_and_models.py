@@ -14,7 +14,7 @@ from barsight.plans import garch as G
 from barsight.plans import returns as R
 from barsight.plans import service_log as SL
 
-from conftest import tables_root
+from helpers import tables_root
 from helpers import run_sql
 
 FOLDER = "sf0.01"

@@ -12,7 +12,7 @@ import pytest
 from barsight.sources import bar_files as B
 from barsight.sources.tables import read_bar_lines
 
-from conftest import tables_root
+from helpers import tables_root
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 REQUIRED = ("Date", "ticker", "close", "volume")

@@ -12,7 +12,7 @@ from barsight.plans import serving as S
 from barsight.sources.catalog import Workspace
 from barsight.sources.tables import read_price_bars
 
-from conftest import tables_root
+from helpers import tables_root
 
 
 def executed_plan(df) -> str:

@@ -47,7 +47,7 @@ def test_dedup_bars_on_odd_tables(spark):
 
     from barsight.plans.quality import dedup_bars
     from barsight.sources.tables import read_price_bars
-    from conftest import tables_root
+    from helpers import tables_root
 
     bars = read_price_bars(spark, os.path.join(tables_root(), "odd"))
     out = dedup_bars(bars)

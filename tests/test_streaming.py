@@ -14,7 +14,7 @@ from barsight.sources.tables import BAR_UPDATE_SCHEMA, read_bar_lines, read_bar_
 from barsight.streaming import files as SF
 from barsight.streaming import updates as U
 
-from conftest import tables_root
+from helpers import tables_root
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,17 @@ def test_dedup_restart(spark, feed):
     assert out.count() == feed.select("update_id").distinct().count()
 
 
+def test_dedup_keeps_first_deliveries_from_an_old_file(spark, feed):
+    root = tempfile.mkdtemp(prefix="dedup-late-")
+    source, sink, checkpoint = (os.path.join(root, n) for n in ("source", "sink", "checkpoint"))
+    first, second = _split(feed, "received_at")
+    for part in (second, first, second.limit(20)):  # the older half comes last, then copies
+        part.write.mode("append").parquet(source)
+        U.start_dedup(U.read_update_stream(spark, source), sink, checkpoint).awaitTermination()
+    out = spark.read.schema(BAR_UPDATE_SCHEMA).parquet(sink)
+    assert out.count() == out.select("update_id").distinct().count() == feed.select("update_id").distinct().count()
+
+
 def test_latest_state_restart_and_replay(spark, feed):
     root = tempfile.mkdtemp(prefix="state-")
     source, path, checkpoint = (os.path.join(root, n) for n in ("source", "state", "checkpoint"))

@@ -4,7 +4,6 @@ from barsight.functions.columns import (
     NULL_DAY_KEY,
     all_present,
     as_percent,
-    day_key,
     is_present,
     orderable_columns,
     value_present,
@@ -22,7 +21,6 @@ __all__ = [
     "ISO_DATE_PATTERN",
     "all_present",
     "as_percent",
-    "day_key",
     "is_present",
     "iso_date_or_null",
     "orderable_columns",

@@ -35,16 +35,6 @@ def as_percent(column: Column | str, scale: int = 4) -> Column:
     return F.round(c * F.lit(100.0), scale)
 
 
-def day_key(date_col: Column | str) -> Column:
-    """Days since 1970-01-01 as an int, with a null date mapped below every date.
-
-    Used as a partition and join key so that a missing date is an ordinary value
-    (no null-safe join rewriting) and still sorts first.
-    """
-    c = F.col(date_col) if isinstance(date_col, str) else date_col
-    return F.coalesce(F.unix_date(c), F.lit(NULL_DAY_KEY))
-
-
 def is_present(df: DataFrame, name: str) -> Column:
     """True when the column holds a value: not null, and not NaN if floating."""
     c = F.col(name)

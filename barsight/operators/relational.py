@@ -1,9 +1,8 @@
-"""Projection, date-range and ordering helpers used by the metric jobs and queries."""
+"""Date-range and ordering helpers used by the metric jobs and queries."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +10,6 @@ from pyspark.sql import functions as F
 from barsight.functions.dates import validate_date_range
 
 
-def select_as(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep the mapped columns, renamed: ``{"Date": "date"}`` keeps and renames Date."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-
-
 def between_dates(df: DataFrame, from_date: str, to_date: str, column: str = "date") -> DataFrame:
     """Rows whose date lies in ``[from_date, to_date]``, both ends included.
 
@@ -40,7 +34,7 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "ra
     merge of at most ``k`` rows per partition), after which ranks are numbered
     over those ``k`` rows only.
     """
-    top = df.orderBy(*order).limit(k)
+    top = top_k(df, order, k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias(rank), "*")
 
@@ -48,10 +42,3 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "ra
 def sort_by_date(df: DataFrame, column: str = "date") -> DataFrame:
     """Ascending order by date."""
     return df.orderBy(F.col(column).asc())
-
-
-def date_literal(value: str | dt.date) -> Column:
-    """A DATE literal from an ISO string or a date."""
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)

@@ -47,6 +47,9 @@ WEIGHT = "_w"
 FIRST_STEP = "_first_step"
 COPIES = "_copies"
 SEGMENT = "_segment"
+# The ticker in a struct, which is never null: bars without a ticker are a series
+# too, and an ordinary join finds them.
+SERIES = "_series"
 
 # Rows carrying more repeats than this are expanded in parts spread over tasks.
 EXPANSION_CHUNK = 65_536
@@ -79,9 +82,9 @@ def _first_copy_lag(
     row per year of history, lagged per ticker and joined back on the same keys.
     """
     year = F.coalesce(F.year(F.col(date)), F.lit(NULL_DAY_KEY))
-    v = versions.withColumn(SEGMENT, year)
+    v = versions.withColumn(SEGMENT, year).withColumn(SERIES, F.struct(key))
     order = [F.col(date).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ties]
-    in_year = Window.partitionBy(key, SEGMENT).orderBy(*order)
+    in_year = Window.partitionBy(SERIES, SEGMENT).orderBy(*order)
     rows = v.select(
         "*",
         F.row_number().over(in_year).alias("_pos"),
@@ -93,13 +96,13 @@ def _first_copy_lag(
     # keeps this branch on the same pre-aggregated input as the window branch,
     # so Spark computes that shuffle once and reuses it.
     last_key = F.struct(F.col(date), F.col(value), F.col(COPIES))
-    ends = v.groupBy(key, SEGMENT).agg(F.max_by(F.col(value), last_key).alias("_segment_last"))
+    ends = v.groupBy(SERIES, SEGMENT).agg(F.max_by(F.col(value), last_key).alias("_segment_last"))
     ends = ends.select(
-        key,
+        SERIES,
         SEGMENT,
-        F.lag("_segment_last").over(Window.partitionBy(key).orderBy(SEGMENT)).alias("_prev_segment"),
+        F.lag("_segment_last").over(Window.partitionBy(SERIES).orderBy(SEGMENT)).alias("_prev_segment"),
     )
-    joined = rows.join(ends, [key, SEGMENT], "inner")
+    joined = rows.join(ends, [SERIES, SEGMENT], "inner")
     first_lag = F.when(F.col("_pos") == 1, F.col("_prev_segment")).otherwise(
         F.col("_prev_in_segment")
     )
@@ -241,11 +244,6 @@ def complete_bars(bars: DataFrame) -> DataFrame:
     return bars.where(all_present(bars))
 
 
-def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows holding a null or NaN in any column of ``subset`` (default all)."""
-    return df.where(all_present(df, subset))
-
-
 def series_positions(
     steps: DataFrame, key: str = TICKER, date: str = DATE, order: list[str] | None = None
 ) -> DataFrame:
@@ -263,30 +261,30 @@ def series_positions(
     # Both the running count and the per-year totals read the steps; materialise
     # them once in the checkpoint folder instead of deriving them twice.
     checkpoint_root(steps.sparkSession)
-    s = steps.withColumn(SEGMENT, seg).checkpoint()
+    s = steps.withColumn(SEGMENT, seg).withColumn(SERIES, F.struct(key)).checkpoint()
     sort = (
         [F.col(date).asc_nulls_first()]
         + [F.col(c).asc_nulls_first() for c in order]
         + [F.col(FIRST_STEP).desc()]
     )
-    running = Window.partitionBy(key, SEGMENT).orderBy(*sort).rowsBetween(
+    running = Window.partitionBy(SERIES, SEGMENT).orderBy(*sort).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     s = s.withColumn("_local_end", F.sum(WEIGHT).over(running))
-    per_ticker = Window.partitionBy(key).orderBy(SEGMENT)
-    totals = s.groupBy(key, SEGMENT).agg(F.sum(WEIGHT).alias("_seg_rows"))
+    per_ticker = Window.partitionBy(SERIES).orderBy(SEGMENT)
+    totals = s.groupBy(SERIES, SEGMENT).agg(F.sum(WEIGHT).alias("_seg_rows"))
     totals = totals.select(
-        key,
+        SERIES,
         SEGMENT,
         F.coalesce(
             F.sum("_seg_rows").over(per_ticker.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
-        F.sum("_seg_rows").over(Window.partitionBy(key)).alias("_series_len"),
+        F.sum("_seg_rows").over(Window.partitionBy(SERIES)).alias("_series_len"),
     )
-    out = s.join(totals, [key, SEGMENT], "inner")
+    out = s.join(totals, [SERIES, SEGMENT], "inner")
     return out.withColumn("_pos_end", F.col("_offset") + F.col("_local_end")).drop(
-        "_offset", "_local_end", SEGMENT
+        "_offset", "_local_end", SEGMENT, SERIES
     )
 
 

@@ -22,7 +22,7 @@ from barsight.operators.joins import join_small
 from barsight.operators.moments import step_count, step_mean, step_stddev
 from barsight.operators.relational import ranked_top_k
 from barsight.operators.series import WEIGHT, simple_return_steps
-from barsight.sources.catalog import checkpoint_root
+from barsight.sources.catalog import checkpoint_root, stage_table
 from barsight.sources.tables import read_price_bars
 
 UNIVERSE_SIZE = 200
@@ -53,7 +53,8 @@ def most_traded(bars: DataFrame, k: int = UNIVERSE_SIZE) -> DataFrame:
     usable = bars.where(value_present(F.col("close")) & F.col("volume").isNotNull())
     totals = usable.groupBy("ticker").agg(F.sum(tv).alias("_tv"))
     top = ranked_top_k(totals, [F.col("_tv").desc(), F.col("ticker").asc()], k, rank="_rank")
-    return top.select((F.col("_rank") - 1).cast("int").alias("idx"), "ticker")
+    # Written down once: sums of near-equal tickers could rank differently if taken again.
+    return stage_table(top.select((F.col("_rank") - 1).cast("int").alias("idx"), "ticker"), "most-traded")
 
 
 def daily_ticker_returns(bars: DataFrame, universe: DataFrame) -> DataFrame:
@@ -113,14 +114,17 @@ def correlation_from_sums() -> F.Column:
     return F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
 
 
-def return_correlation_pairs(bars: DataFrame, k: int = UNIVERSE_SIZE, min_dates: int = MIN_COMMON_DATES) -> DataFrame:
+def return_correlation_pairs(
+    bars: DataFrame, k: int = UNIVERSE_SIZE, min_dates: int = MIN_COMMON_DATES, universe: DataFrame | None = None
+) -> DataFrame:
     """Pearson correlation of daily returns for every pair of the k most traded tickers.
 
     One row per pair ticker_a < ticker_b (binary order) with at least
     ``min_dates`` dates on which both have a return: ticker_a, ticker_b, n,
-    correlation (null when either variance is zero).
+    correlation (null when either variance is zero).  ``universe`` is the result
+    of :func:`most_traded` where the caller has it already.
     """
-    universe = most_traded(bars, k)
+    universe = most_traded(bars, k) if universe is None else universe
     stats = pair_statistics(daily_ticker_returns(bars, universe), k).where(F.col("n") >= min_dates)
     names = F.broadcast(universe)
     named = stats.join(names.select(F.col("idx").alias("i"), F.col("ticker").alias("_ti")), "i").join(
@@ -169,10 +173,10 @@ def correlated_ticker_groups(bars: DataFrame, threshold: float = LINK_CORRELATIO
     connected component, binary order), group_size.  Isolated tickers form
     groups of one.
     """
-    universe = most_traded(bars).select(F.col("ticker").alias("node"))
-    pairs = return_correlation_pairs(bars).where(F.col("correlation") >= threshold)
+    universe = most_traded(bars)
+    pairs = return_correlation_pairs(bars, universe=universe).where(F.col("correlation") >= threshold)
     edges = pairs.select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst"))
-    labels = connected_components(universe, edges)
+    labels = connected_components(universe.select(F.col("ticker").alias("node")), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("ticker"), F.col("label").alias("group_id"), "group_size")
 
@@ -216,8 +220,8 @@ def kmeans_ticker_clusters(bars: DataFrame, k: int = 8, seed: int = 7, max_round
     nearest centre, move each centre to the mean of its members) then run as
     DataFrame aggregates until no ticker changes cluster, so every ticker's own
     centre is its nearest.  An emptied cluster restarts from the point farthest
-    from its centre.  Tickers with equal features stay together, so there are no
-    more groups than different feature points.  Not settling within
+    from its centre.  With fewer different points than groups, each point is a
+    centre and some of its tickers get groups of their own.  Not settling within
     ``max_rounds`` is an error.  Output: ticker, x1, x2, cluster.
     """
     from pyspark.ml.clustering import KMeans
@@ -230,10 +234,20 @@ def kmeans_ticker_clusters(bars: DataFrame, k: int = 8, seed: int = 7, max_round
     if n == 0:
         return features.withColumn("cluster", F.lit(0))
     k = min(k, n)
+    points = features.groupBy("x1", "x2").agg(F.min("ticker").alias("ticker")).orderBy("x1", "x2").limit(k).collect()
+    if len(points) < k:
+        firsts = [p["ticker"] for p in points]
+        alone = features.where(~F.col("ticker").isin(firsts)).orderBy("ticker").limit(k - len(points)).collect()
+        own = F.lit(None).cast("int")
+        for c, row in enumerate(alone, start=len(points)):
+            own = F.when(F.col("ticker") == row["ticker"], c).otherwise(own)
+        assigned = _nearest(features, [(p["x1"], p["x2"]) for p in points])
+        return assigned.withColumn("cluster", F.coalesce(own, "cluster"))
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    k = len(centres)
+    # The model may find fewer centres than asked for; any further points do as a start.
+    centres += [(p["x1"], p["x2"]) for p in points if (p["x1"], p["x2"]) not in centres][: k - len(centres)]
     assigned = _nearest(features, centres)
     for _ in range(max_rounds):
         means = assigned.groupBy("cluster").agg(F.avg("x1").alias("cx"), F.avg("x2").alias("cy")).collect()
@@ -262,13 +276,15 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
     the intraday range ``ln(high / low)`` and ``ln(volume)``.  Each bar gets
     the absolute robust z-score of each measure, ``score`` = the largest, and
     ``flagged`` when the score exceeds ``threshold`` or the bar is internally
-    inconsistent (high below low, close outside [low, high], non-positive close).
+    inconsistent (high below low, close outside [low, high], close missing or not
+    positive).  Where over half of a ticker's values are equal, the mean absolute
+    deviation stands in for the median one, so a jump in a flat series stands out.
     Output: ticker, Date, close, return_z, range_z, volume_z, score, flagged.
     """
     from barsight.operators.series import log_return_steps
 
     steps = log_return_steps(bars).select("ticker", "Date", "close", "daily_return")
-    measures = bars.where(F.col("Date").isNotNull()).select(
+    measures = bars.select(
         "ticker",
         "Date",
         "open",
@@ -279,27 +295,28 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
         F.when((F.col("high") > 0) & (F.col("low") > 0), F.ln(F.col("high") / F.col("low"))).alias("_range"),
         F.when(F.col("volume") > 0, F.ln(F.col("volume").cast("double"))).alias("_lvol"),
     )
-    # The returns are read by three passes (centres, spreads, scores): materialise them once.
-    checkpoint_root(bars.sparkSession)
-    returns = steps.groupBy("ticker", "Date", "close").agg(F.avg("daily_return").alias("_ret")).checkpoint()
-    rows = measures.join(returns, ["ticker", "Date", "close"], "left")
+    returns = steps.groupBy("ticker", "Date", "close").agg(F.avg("daily_return").alias("_ret"))
+    # Three passes (centres, spreads, scores) read the measures: write them down once.
+    rows = stage_table(measures.join(returns, ["ticker", "Date", "close"], "left"), "bar-measures")
 
     def robust(col: str) -> list[F.Column]:
         med = F.percentile_approx(col, 0.5, 1000)
         return [med.alias(f"{col}_med")]
 
     centres = rows.groupBy("ticker").agg(*robust("_ret"), *robust("_range"), *robust("_lvol"))
-    rows = join_small(rows, centres, "ticker")
-    spreads = rows.groupBy("ticker").agg(
-        *[
-            F.percentile_approx(F.abs(F.col(c) - F.col(f"{c}_med")), 0.5, 1000).alias(f"{c}_mad")
-            for c in ("_ret", "_range", "_lvol")
-        ]
-    )
-    rows = join_small(rows, spreads, "ticker")
+    rows = join_small(rows, stage_table(centres, "bar-centres"), "ticker", "left")
+
+    def spread(c: str) -> F.Column:
+        # Factors that make either deviation the standard deviation of a normal distribution.
+        off = F.abs(F.col(c) - F.col(f"{c}_med"))
+        median = F.percentile_approx(off, 0.5, 1000) * 1.4826
+        return F.when(median > 0, median).otherwise(F.avg(off) * 1.2533).alias(f"{c}_spread")
+
+    spreads = rows.groupBy("ticker").agg(*[spread(c) for c in ("_ret", "_range", "_lvol")])
+    rows = join_small(rows, stage_table(spreads, "bar-spreads"), "ticker", "left")
 
     def z(c: str) -> F.Column:
-        scale = F.col(f"{c}_mad") * 1.4826
+        scale = F.col(f"{c}_spread")
         return F.when(scale > 0, F.abs(F.col(c) - F.col(f"{c}_med")) / scale)
 
     rows = rows.select(
@@ -307,19 +324,19 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
         z("_ret").alias("return_z"), z("_range").alias("range_z"), z("_lvol").alias("volume_z"),
     )
     score = F.greatest("return_z", "range_z", "volume_z")
-    broken = (F.col("high") < F.col("low")) | (F.col("close") > F.col("high")) | (F.col("close") < F.col("low")) | (F.col("close") <= 0)
+    broken = ~value_present(F.col("close")) | (F.col("high") < F.col("low")) | (F.col("close") > F.col("high")) | (F.col("close") < F.col("low")) | (F.col("close") <= 0)
     return rows.select(
         "ticker", "Date", "close", "return_z", "range_z", "volume_z", score.alias("score"),
         (F.coalesce(score > threshold, F.lit(False)) | F.coalesce(broken, F.lit(False))).alias("flagged"),
     )
 
 
-def return_pca(bars: DataFrame, k: int = UNIVERSE_SIZE, components: int = 5) -> DataFrame:
+def return_pca(bars: DataFrame, k: int = UNIVERSE_SIZE, components: int = 5, min_dates: int = MIN_COMMON_DATES) -> DataFrame:
     """Principal components of the correlation matrix of the most traded tickers' returns.
 
     The pairwise-complete correlation matrix (U x U, from the same summed
-    matrix products as :func:`return_correlation_pairs`, every pair kept) is
-    a bounded aggregate; its eigen-decomposition runs on the Spark driver.
+    matrix products as :func:`return_correlation_pairs`; pairs with fewer
+    than ``min_dates`` common dates count as uncorrelated) is a bounded aggregate; its eigen-decomposition runs on the Spark driver.
     Output: one row per component and ticker: component (1-based),
     explained_variance (share of the total), ticker, loading.
     """
@@ -327,7 +344,7 @@ def return_pca(bars: DataFrame, k: int = UNIVERSE_SIZE, components: int = 5) ->
     universe = most_traded(bars, k)
     names = {r["idx"]: r["ticker"] for r in universe.collect()}
     size = len(names)
-    stats = pair_statistics(daily_ticker_returns(bars, universe), k).where(F.col("i") < size).where(F.col("j") < size)
+    stats = pair_statistics(daily_ticker_returns(bars, universe), k).where(F.col("n") >= min_dates)
     corr = np.eye(size)
     for r in stats.select("i", "j", correlation_from_sums().alias("c")).collect():
         c = 0.0 if r["c"] is None else r["c"]
@@ -365,7 +382,7 @@ def run_kmeans_ticker_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_bar_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Robust anomaly scores of every dated bar."""
+    """Robust anomaly scores of every bar."""
     return bar_anomaly_scores(read_price_bars(spark, tables))
 
 

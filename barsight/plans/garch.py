@@ -56,12 +56,17 @@ def _likelihood(returns: np.ndarray, repeats: np.ndarray, var: float, alpha: np.
     ll = np.zeros(alpha.shape)
     prev_r2 = None
     for r, extra in zip(returns, repeats):
-        for value, count in ((r, 1), (0.0, extra)):
-            for _ in range(int(count)):
+        for value, count in ((r, 1), (0.0, int(extra))):
+            while count:
+                before = sigma2
                 if prev_r2 is not None:
                     sigma2 = omega + alpha * prev_r2 + beta * sigma2
-                ll -= 0.5 * (math.log(2 * math.pi) + np.log(sigma2) + value * value / sigma2)
+                # In a run of zero returns the variance settles; the rest of the run is then one term.
+                settled = value == 0 and prev_r2 == 0 and np.allclose(before, sigma2, rtol=1e-12, atol=0)
+                times = count if settled else 1
+                ll -= 0.5 * times * (math.log(2 * math.pi) + np.log(sigma2) + value * value / sigma2)
                 prev_r2 = value * value
+                count -= times
     next_var = omega + alpha * (prev_r2 or 0.0) + beta * sigma2
     return ll, next_var
 
@@ -95,7 +100,7 @@ def _fit_group(steps: pd.DataFrame) -> pd.DataFrame:
     total = int(len(steps) + repeats.sum())
     ticker = steps["ticker"].iloc[0]
     if total < MIN_RETURNS:
-        return pd.DataFrame(columns=[f.name for f in GARCH_SCHEMA.fields])
+        return pd.DataFrame([{"ticker": ticker, "n_returns": total}], columns=GARCH_SCHEMA.names)
     omega, alpha, beta, ll, next_var = fit_garch(returns, repeats)
     persistence = alpha + beta
     long_run = math.sqrt(omega / (1 - persistence)) * 100 if persistence < 1 and omega > 0 else float("nan")
@@ -116,8 +121,9 @@ def _fit_group(steps: pd.DataFrame) -> pd.DataFrame:
 
 
 def garch_volatility(bars: DataFrame) -> DataFrame:
-    """Per ticker with at least 30 log returns: GARCH(1,1) parameters and volatility in percent.
+    """Per ticker with a log return: GARCH(1,1) parameters and volatility in percent.
 
+    With fewer than 30 returns there is nothing to fit and all but the count is null.
     Columns: ticker, n_returns, omega, alpha, beta, log_likelihood,
     long_run_volatility and next_day_volatility (both in percent per day).
     """

@@ -10,13 +10,11 @@ to its new files in one catalog step, so readers see every row throughout.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsight.plans import metrics as M
-from barsight.sources.catalog import Workspace, new_workspace, register_table
+from barsight.sources.catalog import Workspace, new_workspace, register_table, switch_partitions
 from barsight.sources.tables import read_price_bars
 
 PARTITIONED_BY = {M.AVERAGE_DAILY_RETURN: "date"}
@@ -43,20 +41,11 @@ def compact_partitions(spark: SparkSession, database: str, table: str, by: str,
     folder; the old files stay in place for readers that started earlier.
     Returns the table's rows.
     """
-    name = f"`{database}`.`{table}`"
     current = spark.table(f"{database}.{table}")
     counts = current.groupBy(by).agg(F.count_distinct(F.col("_metadata.file_path")).alias("_files"))
     crowded = [r[by] for r in counts.where(F.col("_files") > 1).select(by).collect()]
     if crowded:
-        target = f"{root.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
-        rows = current.where(F.col(by).isin(crowded))
-        writers = max(spark.sparkContext.defaultParallelism, 1)
-        rows.repartitionByRange(writers, by).write.partitionBy(by).parquet(target)
-        for value in crowded:
-            spark.sql(
-                f"ALTER TABLE {name} PARTITION ({by} = '{value}') SET LOCATION '{target}/{by}={value}'"
-            )
-        spark.catalog.refreshTable(f"{database}.{table}")
+        switch_partitions(current.where(F.col(by).isin(crowded)), database, table, f"{root.rstrip('/')}/{table}-compacted", by)
     return spark.table(f"{database}.{table}")
 
 

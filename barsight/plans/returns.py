@@ -29,7 +29,7 @@ from barsight.operators.series import (
     traded_value,
 )
 from barsight.plans import metrics as M
-from barsight.sources.catalog import checkpoint_root
+from barsight.sources.catalog import checkpoint_root, stage_table
 from barsight.sources.tables import read_listings, read_price_bars
 
 # Buckets of the return histogram: whole percents, clamped to this range.
@@ -105,18 +105,22 @@ def max_drawdown_by_ticker(bars: DataFrame) -> DataFrame:
     )
 
 
-def monthly_returns(bars: DataFrame) -> DataFrame:
-    """Per ticker and month: the month's last close and its return on the previous traded month.
-
-    A month's close is the close of its latest row, ties by the larger close.
-    A ticker's first month has no return and is absent.
-    """
+def month_closes(bars: DataFrame) -> DataFrame:
+    """Per ticker and month the positive close of its latest row, ties by the larger close."""
     usable = bars.where(
         F.col("Date").isNotNull() & value_present(F.col("close")) & (F.col("close") > 0)
     )
-    months = usable.groupBy("ticker", F.trunc("Date", "month").alias("month")).agg(
+    return usable.groupBy("ticker", F.trunc("Date", "month").alias("month")).agg(
         F.max_by("close", F.struct("Date", "close")).alias("month_close")
     )
+
+
+def monthly_returns(bars: DataFrame) -> DataFrame:
+    """Per ticker and month: the month's last close and its return on the previous traded month.
+
+    A ticker's first month has no return and is absent.
+    """
+    months = month_closes(bars)
     prev = F.lag("month_close").over(Window.partitionBy("ticker").orderBy("month"))
     return (
         months.withColumn("prev_close", prev)
@@ -395,6 +399,7 @@ def beta_to_market(bars: DataFrame, min_pairs: int = 20) -> DataFrame:
     when the variance it divides by is zero.
     """
     market = M.mean_return_by_date(bars).select(F.col("date").alias("Date"), F.col("mean_return").alias("m"))
+    market = stage_table(market, "market-returns")
     rows = expand_steps(simple_return_steps(bars).select("ticker", "Date", "daily_return", WEIGHT, FIRST_STEP))
     pairs = join_small(rows, market, "Date")
     stats = pairs.groupBy("ticker").agg(

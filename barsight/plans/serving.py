@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barsight.functions.dates import iso_date_or_null, range_check_reason, validate_date_range
 from barsight.operators.joins import join_small
+from barsight.operators.relational import between_dates, sort_by_date, top_k
 from barsight.plans import metrics as M
 from barsight.sources.catalog import Workspace, new_workspace, read_metric_table
 from barsight.sources.tables import read_price_bars, read_range_requests
@@ -32,13 +33,8 @@ def daily_returns_between(
     The filter compares the partition column with date literals, so only the
     partitions in range are listed and read.
     """
-    lo, hi = validate_date_range(from_date, to_date)
     table = read_metric_table(spark, database, M.AVERAGE_DAILY_RETURN)
-    return (
-        table.where(F.col("date").between(F.lit(lo), F.lit(hi)))
-        .select("date", "average_return")
-        .orderBy("date")
-    )
+    return sort_by_date(between_dates(table, from_date, to_date).select("date", "average_return"))
 
 
 def most_valuable_day(spark: SparkSession, database: str) -> DataFrame:
@@ -59,9 +55,7 @@ def most_volatile(spark: SparkSession, database: str, top: int | None = None) ->
     )
     if top is None:
         return table
-    return table.where(F.col("annualized_volatility").isNotNull()).orderBy(
-        F.col("annualized_volatility").desc(), F.col("ticker").asc()
-    ).limit(top)
+    return top_k(table.where("annualized_volatility is not null"), [F.col("annualized_volatility").desc(), F.col("ticker").asc()], top)
 
 
 def plain_decimal_text(c: Column) -> Column:
@@ -100,15 +94,6 @@ def metric_records(df: DataFrame) -> DataFrame:
     return rendered.withColumn("record", record)
 
 
-def to_records(df: DataFrame, as_json: bool = False) -> DataFrame:
-    """A result as service records: string-valued columns, or one JSON ``record`` column.
-
-    Nulls stay null (JSON null in a record); see :func:`metric_records`.
-    """
-    out = metric_records(df)
-    return out.select("record") if as_json else out.drop("record")
-
-
 def validate_range_requests(requests: DataFrame) -> DataFrame:
     """Check the bounds of every logged daily-average-return request.
 

@@ -42,7 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate data: ``spark.checkpoint.dir``.
 
     When the session names none, a folder under the warehouse is set as the
-    checkpoint directory, so intermediate data always lives in shared storage.
+    checkpoint directory.  On a cluster that must not be a folder of one machine,
+    which is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
+        if not sc.master.startswith("local") and configured.startswith(("file:", "/")):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {configured} may be local")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -151,6 +154,32 @@ def register_table(
     return spark.table(f"{database}.{table}")
 
 
+def switch_partitions(df: DataFrame, database: str, table: str, path: str, by: str) -> None:
+    """Replace the partitions that ``df`` has rows for by rewriting them elsewhere.
+
+    The rows go to a new folder beside ``path``.  When all are written, the
+    catalog's entry of each partition moves there, one step for each.  Readers
+    see every partition whole, old or new, and a run that stops halfway loses
+    nothing and can be repeated.  Replaced files stay for readers that started
+    earlier.  ``by`` must be filled, and the catalog must outlive the session
+    for the table to do so.
+    """
+    spark = df.sparkSession
+    target = f"{path.rstrip('/')}-parts/{uuid.uuid4().hex[:12]}"
+    writers = max(spark.sparkContext.defaultParallelism, 1)
+    df.repartitionByRange(writers, by).write.partitionBy(by).parquet(target)
+    written = [str(r[by]) for r in spark.read.schema(df.schema).parquet(target).select(by).distinct().collect()]
+    name = f"`{database}`.`{table}`"
+    known = {r["partition"].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for value in written:
+        place = f"PARTITION ({by} = '{value}')"
+        if value in known:
+            spark.sql(f"ALTER TABLE {name} {place} SET LOCATION '{target}/{by}={value}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {place} LOCATION '{target}/{by}={value}'")
+    spark.catalog.refreshTable(f"{database}.{table}")
+
+
 def overwrite_partitions(df: DataFrame, database: str, table: str, path: str, by: str) -> None:
     """Replace only the partitions of ``database.table`` that ``df`` has rows for.
 
@@ -169,3 +198,10 @@ def overwrite_partitions(df: DataFrame, database: str, table: str, path: str, by
     )
     spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.catalog.refreshTable(f"{database}.{table}")
+
+
+def empty_partition(spark: SparkSession, database: str, table: str, by: str, value: str) -> None:
+    """Leave one partition of a table without rows, in its folder and in the catalog."""
+    others = [f.name for f in spark.table(f"{database}.{table}").schema if f.name != by]
+    nothing = ", ".join(f"NULL AS `{name}`" for name in others)
+    spark.sql(f"INSERT OVERWRITE TABLE `{database}`.`{table}` PARTITION ({by} = '{value}') SELECT {nothing} WHERE false")

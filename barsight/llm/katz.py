@@ -24,9 +24,11 @@ GOOD_TURING = 5
 _BEGIN, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
-def katz_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 2) -> DataFrame:
+def katz_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 3) -> DataFrame:
     """The log10 probability of every text under an n-gram model learned from the documents that aren't held out.
 
+    Each token is predicted from the ``order - 1`` tokens before it.
+
     Tokens are the words (runs without ASCII white space, A-Z in lower case) and
     one end of text; all words that were never learned count as one more word.
     Every distribution sums to one.  Adds ``held_out``, ``n_tokens``, ``n_known``

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsight.llm.katz import discounted, discounts, katz_scores
+from barsight.llm.queries import run_language_model_scores
 
 
 class Direct:
@@ -65,3 +66,12 @@ def test_scores(spark, order):
         assert math.isclose(r.score, direct.score(r.text), rel_tol=1e-9)
         assert r.n_tokens == len(r.text.split()) + 1
         assert r.n_known == sum(direct.count[1][(w,)] > 0 for w in direct.tokens(r.text)[1:])
+
+
+def test_documents_are_scored_by_two_preceding_words(spark, tmp_path):
+    # Made-up texts in which only the word before last tells what follows "x".
+    rows = [(i, "a x b c x d " * (1 + i % 4)) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in run_language_model_scores(spark, str(tmp_path)).collect()}
+    direct = Direct([text for i, text in rows if not found[i].held_out], 3)
+    assert all(math.isclose(found[i].score, direct.score(text), rel_tol=1e-9) for i, text in rows)

@@ -31,14 +31,14 @@ NONE = np.iinfo(np.int64).max
 _loaded: dict[bytes, "PieceEncoder"] = {}
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text_column: str = "text", checked: int = 1) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text_column: str = "text") -> DataFrame:
     """Add each text's piece ids (``ids``) and what they decode to (``decoded``).
 
     ``model`` is the content of a SentencePiece model file of type BPE that
-    leaves characters as they are.  No begin or end ids are set.  The first
-    ``checked`` texts of every Arrow batch are encoded by the sentencepiece
-    library as well, and a difference is an error.  Null and empty texts have no
-    ids and decode to the empty text.  Columns called ``ids`` or ``decoded`` give way.
+    leaves characters as they are.  No begin or end ids are set.  Every text is
+    encoded by the sentencepiece library as well, and a difference is an error.
+    Null and empty texts have no ids and decode to the empty text.  Columns called
+    ``ids`` or ``decoded`` give way.
     """
     schema = extended(docs.schema, "ids array<int>, decoded string")
 
@@ -52,7 +52,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text_column: str = "text", chec
                 rows = batch.slice(a, 500)
                 texts = [text or "" for text in rows.column(text_column).to_pylist()]
                 ids = encoder.encode_all(texts)
-                if a == 0 and [x.tolist() for x in ids[:checked]] != encoder.library.encode(texts[:checked]):
+                if [x.tolist() for x in ids] != encoder.library.encode(texts, num_threads=1):
                     raise ValueError("the pieces differ from the sentencepiece library's")
                 decoded = [encoder.library.decode(x.tolist()) if len(x) else "" for x in ids]
                 offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)

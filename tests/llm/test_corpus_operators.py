@@ -11,11 +11,12 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from barsight.llm import piece_tokens
 from barsight.llm.decontamination import find_benchmark_text
 from barsight.llm.following import with_next
 from barsight.llm.katz import katz_scores
 from barsight.llm.perspectives import rotate_perspectives
-from barsight.llm.piece_tokens import encode_pieces
+from barsight.llm.piece_tokens import PieceEncoder, encode_pieces
 from barsight.llm.quality import learn_quality, quality_score
 from barsight.llm.queries import URL_RULES, piece_model
 from barsight.llm.repeated_bytes import remove_repeated_bytes
@@ -74,11 +75,23 @@ def test_pieces_equal_the_library(spark):
     texts = ["", None, "  a  b", "▁x ▁", "a\x00b\n\n\tc", "日本語 🙂 text", "x" * 3000, "é" * 30 + " " * 40 + "a", "<s> </s> <0x0A>", "Isn't it 1,234.5?"]
     library = sentencepiece.SentencePieceProcessor(model_proto=piece_model())
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    for r in encode_pieces(docs, piece_model(), checked=100).collect():
+    for r in encode_pieces(docs, piece_model()).collect():
         assert r.ids == library.encode(r.text or "")
         assert r.decoded == library.decode(r.ids)
 
 
+def test_a_wrong_piece_in_any_text_is_an_error(spark, monkeypatch):
+    # An encoder that is made wrong for the test: it takes one word for another.
+    broken = PieceEncoder(piece_model())
+    broken.learn({"▁right", "▁wrong"})
+    broken.known["▁wrong"] = broken.known["▁right"]
+    monkeypatch.setitem(piece_tokens._loaded, piece_model(), broken)
+    texts = ["right"] * 700
+    assert encode_pieces(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), piece_model()).count() == 700
+    with pytest.raises(Exception, match="the pieces differ"):
+        encode_pieces(spark.createDataFrame([(t,) for t in [*texts, "wrong"]], "text string").coalesce(1), piece_model()).collect()
+
+
 def test_sketches(spark):
     rng = random.Random(2)
     a, b = ("".join(rng.choice("abcdefgh ") for _ in range(4000)) for _ in range(2))

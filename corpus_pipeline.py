@@ -26,10 +26,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    groups = simhash_groups(docs.select("doc_id", "text"))
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates one row, that with the smallest id; rows without an id come last.
+
+    Rows are told apart by a number of their own, as ids can be missing or repeated.
+    """
+    rows = stage_table(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    groups = simhash_groups(rows.select(key.alias("__key"), "text"), "__key")
+    kept = groups.where("__key = component_id").select("__key.__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

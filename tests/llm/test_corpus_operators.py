@@ -153,6 +153,14 @@ def test_odd_rows(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(300)) for x in "abc")
+    # Made-up rows with missing and repeated ids.
+    rows = [(None, a), (2, a), (2, a), (1, b), (2, b), (2, c), (None, c), (None, "d e f"), (None, "d e f")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(2, a), (1, b), (2, c), (None, "d e f")]
+
+
 def test_pipeline(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -91,10 +91,10 @@ def run_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame
 def run_text_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint every document and a version that has its last half from the next document; compare the two, and it with the next."""
     docs = _table(spark, tables, "documents", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(docs.withColumn("sketch", bottom_k(F.col("text"))), "doc_id", "text", {"next_text": "text", "next_sketch": "sketch"})
+    docs = with_next(docs, "doc_id", "text", {"next_text": "text"})
     edited = F.expr("concat(substring(text, 1, length(text) - length(text) div 2), substring(next_text, 1, cast(length(text) div 2 as int)))")
-    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "sketch", "next_sketch").withColumn("edited_sketch", bottom_k(F.col("edited")))
-    printed = lambda sketch: F.array_join(F.transform(sketch, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
+    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), bottom_k(F.col("text")).alias("sketch"), bottom_k(F.col("next_text")).alias("next_sketch")).withColumn("edited_sketch", bottom_k(F.col("edited")))
+    printed = lambda sketch: F.array_join(F.transform(sketch, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
     return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), printed("sketch").alias("fingerprint"), printed("edited_sketch").alias("edited_fingerprint"), resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"), resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
 
 

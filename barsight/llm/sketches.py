@@ -3,10 +3,16 @@
 Sketches of parts merge into the sketch of the whole, and two sketches tell how
 alike their texts are, how much of one lies in the other, and how many different
 shingles each has.  All but the hashing are column expressions.
+
+With ``k`` hashes, the standard error of a resemblance r is about sqrt(r (1 - r) / k),
+and that of a number of different shingles about 1 / sqrt(k - 2) of it: with 256, 0.03
+for a resemblance of one half, and 6 %.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,12 +20,12 @@ from pyspark.sql import functions as F
 
 from barsight.llm.text_arrays import byte_sums, chunks, every, stretch, utf8
 
-K = 64
+K = 256
 SHINGLE_BYTES = 8
 
 
 def bottom_k(text: Column, k: int = K, shingle: int = SHINGLE_BYTES) -> Column:
-    """The ``k`` smallest different 32-bit hashes of the text's stretches of ``shingle`` UTF-8 bytes, ascending.
+    """The ``k`` smallest different 64-bit hashes, as signed numbers, of the text's stretches of ``shingle`` UTF-8 bytes, ascending.
 
     A shorter text is one shingle as a whole.  Null and empty texts have none.
     """
@@ -38,12 +44,12 @@ def _shingles(data: np.ndarray, bounds: np.ndarray, shingle: int):
     for a, b in chunks(bounds):
         own = (bounds[a : b + 1] - bounds[a]).tolist()
         sums = byte_sums(data[bounds[a] : bounds[b]])
-        hashes = (every(sums, shingle) >> np.uint64(32)).astype(np.uint32)
+        hashes = every(sums, shingle).view(np.int64)
         for s, e in zip(own, own[1:], strict=False):
             if e - s >= shingle:
                 yield hashes[s : e - shingle + 1]
             else:
-                yield (stretch(sums, np.array([s]), np.array([e])) >> np.uint64(32)).astype(np.uint32)[: e - s]
+                yield stretch(sums, np.array([s]), np.array([e])).view(np.int64)[: e - s]
 
 
 def _least(hashes: np.ndarray, k: int) -> np.ndarray:
@@ -51,9 +57,9 @@ def _least(hashes: np.ndarray, k: int) -> np.ndarray:
     while enough < len(hashes):
         least = np.unique(np.partition(hashes, enough)[:enough])
         if len(least) > k:  # the largest may have equals that were left out, but none smaller was
-            return least[:k].astype(np.int64)
+            return least[:k]
         enough *= 4
-    return np.unique(hashes)[:k].astype(np.int64)
+    return np.unique(hashes)[:k]
 
 
 def merged(a: Column, b: Column, k: int = K) -> Column:
@@ -69,7 +75,8 @@ def resemblance(a: Column, b: Column, k: int = K) -> Column:
 
 def distinct_shingles(a: Column, k: int = K) -> Column:
     """Estimated number of different shingles; exact below ``k``."""
-    return F.when(F.size(a) < k, F.size(a).cast("double")).otherwise((k - 1) * F.lit(2.0**32) / (F.array_max(a) + 1))
+    largest = (F.array_max(a).cast("decimal(20,0)") + F.lit(Decimal(2**63 + 1))).cast("double")
+    return F.when(F.size(a) < k, F.size(a).cast("double")).otherwise((k - 1) * F.lit(2.0**64) / largest)
 
 
 def containment(a: Column, b: Column, k: int = K) -> Column:

@@ -18,7 +18,7 @@ from barsight.llm.katz import katz_scores
 from barsight.llm.perspectives import rotate_perspectives
 from barsight.llm.piece_tokens import PieceEncoder, encode_pieces
 from barsight.llm.quality import learn_quality, quality_score
-from barsight.llm.queries import URL_RULES, piece_model
+from barsight.llm.queries import URL_RULES, piece_model, run_text_fingerprints
 from barsight.llm.repeated_bytes import remove_repeated_bytes
 from barsight.llm.repeated_passages import remove_repeated_passages
 from barsight.llm.simhash import bit_sliced_links, simhash_groups
@@ -100,6 +100,22 @@ def test_sketches(spark):
     assert abs(r[0] - 1 / 3) < 0.1 and r[1] < 0.05 and r[2] > 0.75 and abs(r[3] - 3990) < 900 and r[4] == 1
 
 
+def test_fingerprints_hold_256_hashes_of_64_bits(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(i, "".join(rng.choice("abcdefgh ") for _ in range(3000))) for i in range(3)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in run_text_fingerprints(spark, str(tmp_path)).collect():
+        assert len(r.fingerprint) == len(r.edited_fingerprint) == 256 * 16
+        assert abs(r.near_edited - 1 / 3) < 0.12 and r.near_next < 0.05
+
+
+def test_more_shingles_than_32_bits_can_tell_apart(spark):
+    # The made-up sketch of about 2**40 shingles.
+    sketch = [-(2**63) + i * 2**24 for i in range(1, 257)]
+    found = spark.createDataFrame([(sketch,)], "sketch array<long>").select(distinct_shingles(F.col("sketch"))).first()[0]
+    assert abs(found / (255 * 2**32) - 1) < 1e-6
+
+
 def test_next_row(spark):
     rows = [(i * 7 % 50, str(i)) for i in range(50)]
     ordered = sorted(rows, reverse=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barsight.llm.decontamination import find_benchmark_text
 from barsight.llm.following import with_next
 from barsight.llm.katz import katz_scores
+from barsight.llm.lexical_search import search_documents
 from barsight.llm.perspectives import rotate_perspectives
 from barsight.llm.piece_tokens import encode_pieces
 from barsight.llm.quality import learn_quality, quality_score
@@ -18,6 +19,7 @@ from barsight.llm.repeated_passages import remove_repeated_passages
 from barsight.llm.simhash import simhash_groups
 from barsight.llm.sketches import bottom_k, resemblance
 from barsight.llm.url_filter import filter_urls, judged_by_rules
+from barsight.llm.vantage_trees import nearest_vectors
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -102,3 +104,14 @@ def run_without_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """Remove strings of 50 bytes that an earlier document has; a digest of the bytes that stay."""
     kept = remove_repeated_bytes(_table(spark, tables, "documents", "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, tables, "documents", "doc_id", "text"), _table(spark, tables, "benchmark", "item_id", "text"))
+
+
+def run_nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, tables, "embeddings", "vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsight.llm.decontamination import find_benchmark_text
-from barsight.llm.following import with_next
 from barsight.llm.katz import katz_scores
 from barsight.llm.lexical_search import search_documents
 from barsight.llm.perspectives import rotate_perspectives
@@ -17,11 +16,8 @@ from barsight.llm.quality import learn_quality, quality_score
 from barsight.llm.repeated_bytes import remove_repeated_bytes
 from barsight.llm.repeated_passages import remove_repeated_passages
 from barsight.llm.simhash import simhash_groups
-from barsight.llm.sketches import bottom_k, resemblance
-from barsight.llm.url_filter import filter_urls, judged_by_rules
 from barsight.llm.vantage_trees import nearest_vectors
 
-URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -57,12 +53,6 @@ def run_dialogue_perspectives(spark: SparkSession, tables: str) -> DataFrame:
     return rotate_perspectives(_table(spark, tables, "conversations", "conv_id", "turn", "role", "text"))
 
 
-def run_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Allow or block every page's url; urls that a rule decides are the labelled table for the others."""
-    pages = _table(spark, tables, "pages", "page_id", "url")
-    return filter_urls(pages, URL_RULES, judged_by_rules(pages, URL_RULES)).drop("url")
-
-
 def run_near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SimHash and the group of near duplicates it is in."""
     groups = simhash_groups(_table(spark, tables, "documents", "doc_id", "text"))
@@ -90,16 +80,6 @@ def run_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
-def run_text_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprint every document and a version that has its last half from the next document; compare the two, and it with the next."""
-    docs = _table(spark, tables, "documents", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(docs, "doc_id", "text", {"next_text": "text"})
-    edited = F.expr("concat(substring(text, 1, length(text) - length(text) div 2), substring(next_text, 1, cast(length(text) div 2 as int)))")
-    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), bottom_k(F.col("text")).alias("sketch"), bottom_k(F.col("next_text")).alias("next_sketch")).withColumn("edited_sketch", bottom_k(F.col("edited")))
-    printed = lambda sketch: F.array_join(F.transform(sketch, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
-    return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), printed("sketch").alias("fingerprint"), printed("edited_sketch").alias("edited_fingerprint"), resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"), resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
-
-
 def run_without_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """Remove strings of 50 bytes that an earlier document has; a digest of the bytes that stay."""
     kept = remove_repeated_bytes(_table(spark, tables, "documents", "doc_id", "text"))

@@ -15,7 +15,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.llm.text_arrays import byte_sums, chunks, every, stretch, utf8
@@ -67,6 +67,19 @@ def merged(a: Column, b: Column, k: int = K) -> Column:
     return F.slice(F.array_sort(F.array_union(a, b)), 1, k)
 
 
+def merged_by(rows: DataFrame, group: str, sketch: str, k: int = K) -> DataFrame:
+    """One row for each value of ``group``: the sketch of all its rows' shingles together.
+
+    Every task first cuts its own rows of a group down to ``k`` hashes, so a group may
+    hold any share of the table.  Null is a group like any other, and one whose
+    sketches are all null or empty has an empty sketch.
+    """
+    hashes = rows.select(group, F.explode_outer(sketch).alias("__hash")).distinct()
+    least = Window.partitionBy(group).orderBy(F.asc_nulls_last("__hash"))
+    kept = hashes.withColumn("__place", F.row_number().over(least)).where(F.col("__place") <= k)
+    return kept.groupBy(group).agg(F.array_sort(F.collect_list("__hash")).alias(sketch))
+
+
 def resemblance(a: Column, b: Column, k: int = K) -> Column:
     """Estimated share of the two texts' shingles that both have; 1 if neither has any."""
     both = merged(a, b, k)

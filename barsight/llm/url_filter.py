@@ -10,8 +10,6 @@ from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Urls that the model is learned from at most, half of them of each verdict.
-SAMPLE = 4000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,19 +41,12 @@ def url_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
     return fitting
 
 
-def judged_by_rules(urls: DataFrame, rules: Sequence[tuple[str, str]], url_column: str = "url", sample: int = SAMPLE) -> DataFrame:
-    """A small labelled table (``url``, ``verdict``) of urls that a rule decides, taken by a hash of the url."""
-    host, path = url_host(F.col(url_column)), url_path(F.col(url_column))
-    known = urls.select(F.col(url_column).alias("url"), url_rule(host, path, rules)["verdict"].alias("verdict")).where("verdict is not null").distinct()
-    each = [known.where(F.col("verdict") == verdict).orderBy(F.xxhash64("url"), "url").limit(sample // 2) for verdict in ("allow", "block")]
-    return each[0].union(each[1])
-
-
 def learn_urls(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel | None:
     """Logistic regression on hashed three-character stretches of host and path.
 
-    ``labelled`` has ``url`` and ``verdict`` (allow or block).  Without rows of both
-    verdicts there is nothing to learn, and the result is None.
+    ``labelled`` is a small table of ``url`` and ``verdict`` (allow or block), which is
+    read several times.  Without rows of both verdicts there is nothing to learn, and
+    the result is None.
     """
     if labelled.select("verdict").distinct().count() < 2:
         return None

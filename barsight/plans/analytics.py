@@ -21,7 +21,7 @@ from barsight.functions.columns import value_present
 from barsight.operators.joins import join_small
 from barsight.operators.moments import step_count, step_mean, step_stddev
 from barsight.operators.relational import ranked_top_k
-from barsight.operators.series import WEIGHT, simple_return_steps
+from barsight.operators.series import COPIES, WEIGHT, collapse_copies, expand_steps, log_return_steps, simple_return_steps
 from barsight.sources.catalog import checkpoint_root, stage_table
 from barsight.sources.tables import read_price_bars
 
@@ -279,12 +279,11 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
     inconsistent (high below low, close outside [low, high], close missing or not
     positive).  Where over half of a ticker's values are equal, the mean absolute
     deviation stands in for the median one, so a jump in a flat series stands out.
+    A repeated bar counts once, and its score doesn't depend on how often it came.
     Output: ticker, Date, close, return_z, range_z, volume_z, score, flagged.
     """
-    from barsight.operators.series import log_return_steps
-
     steps = log_return_steps(bars).select("ticker", "Date", "close", "daily_return")
-    measures = bars.select(
+    measures = collapse_copies(bars).select(
         "ticker",
         "Date",
         "open",
@@ -294,8 +293,10 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
         "volume",
         F.when((F.col("high") > 0) & (F.col("low") > 0), F.ln(F.col("high") / F.col("low"))).alias("_range"),
         F.when(F.col("volume") > 0, F.ln(F.col("volume").cast("double"))).alias("_lvol"),
+        F.col(COPIES).alias(WEIGHT),
     )
-    returns = steps.groupBy("ticker", "Date", "close").agg(F.avg("daily_return").alias("_ret"))
+    # Further versions of a day's bar follow the first, so the largest step is the one from the day before.
+    returns = steps.groupBy("ticker", "Date", "close").agg(F.max_by("daily_return", F.abs("daily_return")).alias("_ret"))
     # Three passes (centres, spreads, scores) read the measures: write them down once.
     rows = stage_table(measures.join(returns, ["ticker", "Date", "close"], "left"), "bar-measures")
 
@@ -320,12 +321,12 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
         return F.when(scale > 0, F.abs(F.col(c) - F.col(f"{c}_med")) / scale)
 
     rows = rows.select(
-        "ticker", "Date", "close", "high", "low",
+        "ticker", "Date", "close", "high", "low", WEIGHT,
         z("_ret").alias("return_z"), z("_range").alias("range_z"), z("_lvol").alias("volume_z"),
     )
     score = F.greatest("return_z", "range_z", "volume_z")
     broken = ~value_present(F.col("close")) | (F.col("high") < F.col("low")) | (F.col("close") > F.col("high")) | (F.col("close") < F.col("low")) | (F.col("close") <= 0)
-    return rows.select(
+    return expand_steps(rows).select(
         "ticker", "Date", "close", "return_z", "range_z", "volume_z", score.alias("score"),
         (F.coalesce(score > threshold, F.lit(False)) | F.coalesce(broken, F.lit(False))).alias("flagged"),
     )

@@ -17,10 +17,12 @@ from barsight.functions.dates import iso_date_or_null, range_check_reason, valid
 from barsight.operators.joins import join_small
 from barsight.operators.relational import between_dates, sort_by_date, top_k
 from barsight.plans import metrics as M
+from barsight.plans.service_log import utc_day
 from barsight.sources.catalog import Workspace, new_workspace, read_metric_table
 from barsight.sources.tables import read_price_bars, read_range_requests
 
 RANGE_ENDPOINT = "/metrics/daily-average-return"
+WHOLE_TABLE_ENDPOINTS = ("/metrics/most-valuable-day", "/metrics/most-volatile")
 
 
 def daily_returns_between(
@@ -145,6 +147,28 @@ def answer_range_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def query_cache_savings(requests: DataFrame, query_mb: int = 10) -> DataFrame:
+    """Billed remote queries that a result cache emptied at midnight (UTC) would save, per day and endpoint.
+
+    A range request still needs a query if an earlier valid range of its day lacks one
+    of its dates; any other metric request does if it is the day's first to its
+    endpoint.  So each calendar date of a day's ranges is charged to the first
+    request that asks for it, and the requests charged at least once need a query.
+    Equal ranges are reduced to the first before their dates are listed.  Output: day,
+    endpoint, n_requests, n_queries and saved_mb, at ``query_mb`` for each query.
+    """
+    day, order = utc_day(F.col("received_at")).alias("day"), F.struct("received_at", "request_id")
+    valid = requests.where((F.col("endpoint") == RANGE_ENDPOINT) & range_check_reason(F.col("from_date"), F.col("to_date")).isNull())
+    ranges = valid.groupBy(day, iso_date_or_null(F.col("from_date")).alias("lo"), iso_date_or_null(F.col("to_date")).alias("hi"))
+    ranges = ranges.agg(F.count("*").alias("n"), F.min(order).alias("first"))
+    charged = ranges.select("day", "first", F.explode(F.sequence("lo", "hi")).alias("date")).groupBy("day", "date").agg(F.min("first").alias("first"))
+    queries = charged.groupBy("day").agg(F.count_distinct("first").alias("n_queries"))
+    ranged = ranges.groupBy("day").agg(F.sum("n").alias("n_requests")).join(queries, "day").select("day", F.lit(RANGE_ENDPOINT).alias("endpoint"), "n_requests", "n_queries")
+    whole = requests.where(F.col("endpoint").isin(*WHOLE_TABLE_ENDPOINTS)).groupBy(day, "endpoint").agg(F.count("*").alias("n_requests"))
+    counts = ranged.unionByName(whole.withColumn("n_queries", F.lit(1).cast("long")))
+    return counts.withColumn("saved_mb", query_mb * (F.col("n_requests") - F.col("n_queries")))
+
+
 # ---------------------------------------------------------------------------
 # Entry points over a tables folder
 
@@ -192,3 +216,8 @@ def run_answer_range_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the return table and answer every valid logged range request."""
     _, stored = _published_returns(spark, tables)
     return answer_range_requests(read_range_requests(spark, tables), stored)
+
+
+def run_query_cache_savings(spark: SparkSession, tables: str) -> DataFrame:
+    """What a result cache would have saved on the logged requests."""
+    return query_cache_savings(read_range_requests(spark, tables))

@@ -14,6 +14,7 @@ from barsight.plans import feed as FD
 from barsight.plans import garch as G
 from barsight.plans import metrics as M
 from barsight.plans.curation import backfill_missing_bars
+from barsight.plans.restatement import restated_average_returns
 from barsight.sources.catalog import Workspace
 
 BARS = "ticker string, Date date, open double, high double, low double, close double, volume bigint"
@@ -111,3 +112,36 @@ def test_versions_of_a_bar_follow_their_arrival(spark):
     rows = [update(1, 1, 2), update(3, 4, 5), update(2, 3, 6), update(4, 7, 8), update(5, 7, 8), update(5, 7, 8)]
     got = FD.bar_version_history(spark.createDataFrame(rows, UPDATES)).orderBy("valid_from").select("update_id", F.hour("valid_from"), F.hour("valid_to")).collect()
     assert [tuple(r) for r in got] == [(1, 2, 5), (3, 5, 8), (5, 8, None)]
+
+
+def test_a_bar_scores_the_same_however_often_it_came(spark):
+    rows = _series("A", [10 + i % 7 / 10 for i in range(80)] + [14.0, 10.5])
+    once = {r.Date: r.score for r in A.bar_anomaly_scores(spark.createDataFrame(rows, BARS)).collect()}
+    again = A.bar_anomaly_scores(spark.createDataFrame(rows + [rows[-2]] * 5 + rows[3:9], BARS)).collect()
+    assert len(again) == len(rows) + 11 and all(r.score == once[r.Date] for r in again)
+
+
+def test_returns_as_known_each_evening(spark):
+    def update(number, ticker, date, close, status, arrived):
+        at = dt.datetime.fromisoformat(arrived)
+        return (number, ticker, day(date), close, close, close, close, 1, status, at, at)
+
+    bars = spark.createDataFrame([flat("A", "2024-01-01", 100.0), flat("B", "2024-01-01", 50.0), flat("C", "2024-01-03", 7.0)], BARS)
+    feed = [
+        update(1, "A", "2024-01-02", 110.0, "final", "2024-01-02 20:00:00"),
+        update(2, "A", "2024-01-02", 120.0, "correction", "2024-01-04 09:00:00"),
+        update(3, "A", "2024-01-03", 132.0, "final", "2024-01-03 23:59:59"),
+        update(4, "B", "2024-01-02", 100.0, "final", "2024-01-03 00:00:00"),  # after midnight, so unknown on its evening
+        update(5, "B", "2024-01-03", 100.0, "intraday", "2024-01-03 12:00:00"),
+        update(6, "B", "2024-01-04", 50.0, "final", "2024-01-05 12:00:00"),
+    ]
+    updates = spark.createDataFrame(feed + feed[:2], UPDATES)
+    got = [(str(r.date), r.first_return, r.current_return, r.change) for r in restated_average_returns(bars, updates).orderBy("date").collect()]
+    assert got == [("2024-01-02", 10.0, 60.0, 50.0), ("2024-01-03", 20.0, 10.0, -10.0), ("2024-01-04", None, -50.0, None)]
+    # The same, by running the job over the history of each evening.
+    for date, first, current, _ in got:
+        evening = dt.datetime.fromisoformat(date) + dt.timedelta(days=1)
+        for known, want in ((updates.where(F.col("received_at") < F.lit(evening)), first), (updates, current)):
+            found = M.average_daily_return(FD.merge_settled(bars, FD.final_bars(known))).where(F.col("date") == date).collect()
+            assert [r.average_return for r in found] == ([] if want is None else [want])
+    assert restated_average_returns(bars, updates.limit(0)).count() == 0

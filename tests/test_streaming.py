@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from barsight.plans.feed import latest_revisions
 from barsight.sources import bar_files as B
-from barsight.sources.tables import BAR_UPDATE_SCHEMA, read_bar_lines, read_bar_updates
+from barsight.sources.tables import BAR_UPDATE_SCHEMA, read_bar_lines, read_bar_updates, read_price_bars
+from barsight.streaming import alerts as AL
 from barsight.streaming import files as SF
 from barsight.streaming import updates as U
 
@@ -118,3 +119,21 @@ def test_windowed_counts_restart_emits_each_window_once(spark, feed):
     batch = U.open_windows(feed, None)
     assert everything.count() == batch.count()
     assert everything.exceptAll(batch).count() == 0
+
+
+def test_alerts_are_raised_once_across_restarts(spark, feed):
+    bars = read_price_bars(spark, os.path.join(tables_root(), "odd"))
+
+    def alerts(parts):
+        root = tempfile.mkdtemp(prefix="alerts-")
+        source, folder, checkpoint = (os.path.join(root, n) for n in ("source", "out", "checkpoint"))
+        for part in parts:
+            part.write.mode("append").parquet(source)
+            AL.start_price_alerts(U.read_update_stream(spark, source), bars, folder, checkpoint, threshold=0.01).awaitTermination()
+        AL.raise_alerts(parts[-1], len(parts) - 1, bars, folder, 0.01)  # the last batch runs again, as after a crash
+        return sorted(map(tuple, spark.read.schema(AL.ALERT_SCHEMA).parquet(f"{folder}/alerts").drop("batch").collect()))
+
+    first, last = _split(feed, "received_at")
+    second, third = _split(last, "received_at")
+    whole = alerts([feed])
+    assert len(whole) > 20 and alerts([first, second.unionByName(first.limit(30)), third]) == whole

@@ -8,6 +8,7 @@ distances at once, and words whose pairs have all gone beyond the radius drop ou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,11 @@ from barsight.sources.catalog import stage_table
 
 #: Fingerprints that agree in one band are compared in groups of at most about this many.
 GROUP = 20_000
+#: About so many others each fingerprint is compared with for every set of bits.
+CROWD = 16
 
 
-def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 3, radius: int = 3, group: int = GROUP) -> DataFrame:
+def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 3, radius: int = 3, group: int = GROUP, crowd: int = CROWD) -> DataFrame:
     """Per document its SimHash ``fingerprint`` (64 bits as a long) and ``component_id``.
 
     A document's component is the smallest id that it reaches over links between
@@ -36,7 +39,7 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prints = stage_table(fingerprints(docs.select(id_column, text_column), text_column, words).drop(text_column), "fingerprints")
     kinds = prints.groupBy("fingerprint").agg(F.min(id_column).alias("first"))
-    roots = component_roots(near_fingerprints(kinds.select("fingerprint"), radius, group))
+    roots = component_roots(near_fingerprints(kinds.select("fingerprint"), radius, group, crowd))
     linked = kinds.join(roots, kinds.fingerprint == roots.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     names = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     return prints.join(linked.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(id_column, "fingerprint", "component_id")
@@ -71,15 +74,35 @@ def _simhash(tokens: list[bytes], words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def near_fingerprints(kinds: DataFrame, radius: int, group: int = GROUP) -> DataFrame:
+def band_masks(radius: int, bands: int) -> list[int]:
+    """Sets of bits of which two fingerprints within the radius agree in one at least.
+
+    The bits are cut into ``bands`` bands.  So many differing bits touch ``radius`` bands
+    at most, and every choice of the others is a set.
+    """
+    edges = [64 * i // bands for i in range(bands + 1)]
+    single = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
+    return [sum(chosen) for chosen in combinations(single, bands - radius)]
+
+
+def enough_bands(radius: int, n: int, crowd: int = CROWD) -> int:
+    """The fewest bands with which ``n`` evenly spread fingerprints come to ``crowd`` for each value of a set's bits."""
+    bands = radius + 1
+    while n > crowd << min(mask.bit_count() for mask in band_masks(radius, bands)):
+        bands += 1
+    return bands
+
+
+def near_fingerprints(kinds: DataFrame, radius: int, group: int = GROUP, crowd: int = CROWD) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within the radius of each other, without every pair.
 
-    Of ``radius + 1`` bands of bits, two such fingerprints have one in common.  A
-    band's value that too many fingerprints have is split, and each pair of parts
-    is compared in a task of its own.
+    Fingerprints are compared where they agree in a set of bits (``band_masks``).  The
+    sets grow with the number of fingerprints, so each is compared with about as many
+    others at any size.  A value that too many fingerprints have is split, and each
+    pair of parts is compared in a task of its own.
     """
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    values = [F.shiftrightunsigned("fingerprint", a).bitwiseAND((1 << (b - a)) - 1) if b - a < 64 else F.col("fingerprint") for a, b in zip(edges, edges[1:], strict=False)]
+    masks = band_masks(radius, enough_bands(radius, kinds.count(), crowd))
+    values = [F.col("fingerprint").bitwiseAND(F.lit(mask - (mask >> 63 << 64))) for mask in masks]
     bands = kinds.select("fingerprint", F.posexplode(F.array(*values)).alias("band", "value"))
     crowds = bands.groupBy("band", "value").count().where(F.col("count") > group).select("band", "value", F.ceil(F.col("count") / group).cast("int").alias("split"))
     mine = F.pmod(F.xxhash64("fingerprint"), F.col("split"))

@@ -8,10 +8,12 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barsight.llm import piece_tokens
+from barsight.llm import simhash as simhash_module
 from barsight.llm.decontamination import find_benchmark_text
 from barsight.llm.katz import katz_scores
 from barsight.llm.perspectives import rotate_perspectives
@@ -20,7 +22,7 @@ from barsight.llm.quality import learn_quality, quality_score
 from barsight.llm.queries import piece_model
 from barsight.llm.repeated_bytes import remove_repeated_bytes
 from barsight.llm.repeated_passages import remove_repeated_passages
-from barsight.llm.simhash import bit_sliced_links, simhash_groups
+from barsight.llm.simhash import band_masks, bit_sliced_links, enough_bands, fingerprints, simhash_groups
 from barsight.llm.sketches import bottom_k, containment, distinct_shingles, merged, merged_by, resemblance
 from barsight.llm.url_filter import filter_urls
 
@@ -48,12 +50,41 @@ def test_bit_sliced_links(radius):
     assert len(a) == len(prints) - len(set(root))
 
 
-def test_simhash_groups(spark):
+@pytest.mark.parametrize("radius, bands", [(0, 1), (1, 2), (3, 4), (3, 5), (3, 6), (3, 8)])
+def test_near_fingerprints_agree_in_a_set_of_bits(radius, bands):
+    rng = random.Random(bands)
+    masks = band_masks(radius, bands)
+    for _ in range(500):
+        differ = sum(1 << b for b in rng.sample(range(64), radius))
+        assert any(not differ & mask for mask in masks)
+
+
+def test_more_fingerprints_are_compared_on_more_bits():
+    for n in (10, 10**6, 10**8, 10**10, 10**12):
+        bits = min(mask.bit_count() for mask in band_masks(3, enough_bands(3, n)))
+        assert n / 2**bits <= 16
+
+
+def simhash(text):
+    words = text.lower().split()
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints(spark):
+    texts = ["", " ", "One", "one TWO", "a b c d", "a b c a b c a b c", "é x\ty\nZ z", " ".join(f"w{i * i % 31}" for i in range(500))]
+    for r in fingerprints(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert r.fingerprint % 2**64 == simhash(r.text)
+
+
+def test_simhash_groups(spark, monkeypatch):
     rng = random.Random(1)
     base = [" ".join(f"w{rng.randrange(999)}" for _ in range(300)) for _ in range(4)]
     rows = [(i, base[i % 4] + (" end" if i > 7 else "")) for i in range(12)] + [(20, ""), (21, None)]
-    for group in (20_000, 2):
-        found = simhash_groups(spark.createDataFrame(rows, "doc_id long, text string"), group=group).collect()
+    for group, crowd in ((20_000, 16), (2, 16), (2, 0), (20_000, 0)):
+        monkeypatch.setattr(simhash_module, "enough_bands", lambda radius, n, crowd: 4 if crowd else 6)
+        found = simhash_groups(spark.createDataFrame(rows, "doc_id long, text string"), group=group, crowd=crowd).collect()
         prints = {r.doc_id: r.fingerprint % 2**64 for r in found}
         ids = sorted(prints)
         root = components([prints[i] for i in ids], 3)
@@ -70,6 +101,25 @@ def test_benchmark_text(spark, automaton_bytes):
     assert docs[0][1][span.start : span.end] == "two three four five six seven eight nine ten (eleven"
 
 
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 300])
+def test_benchmark_text_against_every_window(spark, automaton_bytes):
+    rng = random.Random(8)
+    line = lambda n: " ".join(rng.choice("abcdefgh") for _ in range(n))
+    items = [(str(i), line(rng.choice([0, 1, 3, 9, 10, 11, 40]))) for i in range(30)] + [(None, line(12)), ("3", line(12))]
+    docs = [(i, line(rng.choice([0, 5, 60])) + " " + " ".join(rng.choice(items)[1].split()[rng.randrange(3) :]) + ", " + line(3).upper()) for i in range(80)]
+    found = find_benchmark_text(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"), automaton_bytes=automaton_bytes)
+    for r in found.collect():
+        words, hit, names = r.text.lower().replace(",", " ").split(), set(), set()
+        for name, text in items:
+            own = text.split()
+            size = min(10, len(own))
+            windows = {tuple(own[k : k + size]) for k in range(len(own) - size + 1)} if own else set()
+            at = [k for k in range(len(words) - size + 1) if tuple(words[k : k + size]) in windows]
+            hit.update(k + j for k in at for j in range(size))
+            names.update([name] if at and name is not None else [])
+        assert (r.n_words, r.n_hit, r["items"]) == (len(words), len(hit), sorted(names))
+
+
 def test_pieces_equal_the_library(spark):
     texts = ["", None, "  a  b", "▁x ▁", "a\x00b\n\n\tc", "日本語 🙂 text", "x" * 3000, "é" * 30 + " " * 40 + "a", "<s> </s> <0x0A>", "Isn't it 1,234.5?"]
     library = sentencepiece.SentencePieceProcessor(model_proto=piece_model())

@@ -21,8 +21,9 @@ from barsight.llm.text_arrays import byte_sums, chunks, every, mix, stretch, utf
 
 GRAM = 16
 ANCHOR_BITS = 48
-#: From so many documents on, an anchor's strings are dealt out one by one, so no task gets them all.
+#: From so many documents on, an anchor's strings are dealt out by their first bytes as well, so no task gets them all.
 COMMON = 1000
+LEAD = 24
 _LAST = np.iinfo(np.int64).max
 
 
@@ -68,13 +69,13 @@ def _step(table, block, parts, replies, id_column, text_column, length, schema)
     order, level = order[level > 0], level[level > 0]
     start, size, doc, anchor = start[order], size[order], doc[order], anchor[order]
     single = level > 1
-    if single.any():  # common anchors: every string by itself, at the task that its own hash names
+    if single.any():  # common anchors: every string by itself, sorted with those that begin alike
         apart = _ranges(start[single], size[single])
         owner = np.repeat(doc[single], size[single])
         start, size, doc = np.concatenate([start[~single], apart]), np.concatenate([size[~single], np.ones(len(apart), np.int64)]), np.concatenate([doc[~single], owner])
-        anchor = np.concatenate([anchor[~single], np.zeros(len(apart), np.uint64)])
-    whole = _hashes(data, bounds, doc, start, start + size + length - 1)
-    anchor = np.where(anchor == 0, whole >> np.uint64(64 - ANCHOR_BITS), anchor)
+        lead = _hashes(data, bounds, owner, apart, apart + LEAD) >> np.uint64(64 - ANCHOR_BITS)
+        anchor = np.concatenate([anchor[~single], lead])
+    whole = _told_apart(data, _hashes(data, bounds, doc, start, start + size + length - 1), start, size + length - 1)
     by = np.lexsort((doc, whole, anchor))
     start, size, doc, anchor, whole = (x[by] for x in (start, size, doc, anchor, whole))
     first = np.ones(len(whole), bool)
@@ -135,6 +136,24 @@ def _hashes(data, bounds, doc, start, end) -> np.ndarray:
     return out
 
 
+def _told_apart(data: np.ndarray, hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The hashes, changed where stretches have the same one by chance, so that equal ones mean equal bytes."""
+    while len(hashes):
+        _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+        other = first[same]
+        unlike = size != size[other]
+        again = np.flatnonzero((other != np.arange(len(other))) & ~unlike)
+        edges = np.append(0, np.cumsum(size[again]))
+        for a, b in chunks(edges):
+            rows = again[a:b]
+            differ = data[_ranges(start[rows], size[rows])] != data[_ranges(start[other[rows]], size[rows])]
+            unlike[rows] = np.logical_or.reduceat(differ, edges[a:b] - edges[a])
+        if not unlike.any():
+            break
+        hashes = np.where(unlike, mix(hashes + np.uint64(1)), hashes)
+    return hashes
+
+
 def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The numbers from each start on, so many for each."""
     return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
@@ -180,7 +199,7 @@ def _earlier_strings(asked: list[list[bytes]], length: int) -> list[list[bytes]]
     data = np.frombuffer(b"".join(m[3] for m in asked), np.uint8)
     ends = np.cumsum(size + length - 1)
     starts = ends - (size + length - 1)
-    whole = _hashes(data, np.append(0, ends), np.arange(len(size)), starts, ends)
+    whole = _told_apart(data, _hashes(data, np.append(0, ends), np.arange(len(size)), starts, ends), starts, size + length - 1)
     _, first, same = np.unique(whole, return_index=True, return_inverse=True)
     earliest = np.full(len(first), _LAST)
     np.minimum.at(earliest, same, ids)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from barsight.llm.repeated_bytes import remove_repeated_bytes
+from barsight.llm.repeated_bytes import _told_apart, remove_repeated_bytes
 from barsight.llm.repeated_passages import remove_repeated_passages
 from barsight.llm.suffix_order import sort_suffixes
 
@@ -41,7 +41,7 @@ def test_passages(spark):
         assert (r.text or "").split() == [w for w, c in zip(own, covered) if not c]
 
 
-@pytest.mark.parametrize("common", [3, 1000])
+@pytest.mark.parametrize("common", [0, 3, 1000])
 def test_bytes(spark, common):
     rows = texts(2, ["ab", "é", "xyz ", "q"])
     want = repeats(rows, lambda t: t.encode(), 50)
@@ -59,3 +59,11 @@ def test_suffix_order():
     found = [data[i : i + 50].tobytes() for i in order]
     assert found == sorted(found)
     assert all((rank[i] == rank[i - 1]) == (found[i] == found[i - 1]) for i in range(1, len(found)))
+
+
+def test_equal_hashes_of_different_bytes_are_told_apart():
+    data = np.frombuffer(b"abcabdabcxyabcabd", np.uint8)
+    start, size = np.array([0, 3, 6, 9, 11, 14]), np.array([3, 3, 3, 2, 3, 3])
+    found = _told_apart(data, np.full(6, 7, np.uint64), start, size)
+    texts = [data[a : a + n].tobytes() for a, n in zip(start, size)]
+    assert all((found[i] == found[j]) == (texts[i] == texts[j]) for i in range(6) for j in range(6))

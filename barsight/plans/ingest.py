@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsight.operators.joins import join_small
 from barsight.sources import bar_files as B
-from barsight.sources.catalog import Workspace, ensure_database, new_workspace, read_metric_table
+from barsight.sources.catalog import Workspace, ensure_database, new_workspace, stage_table
 from barsight.sources.tables import read_bar_lines
 
 ACCEPTED_TABLE = "ingested_bars"
@@ -21,21 +22,24 @@ QUARANTINE_TABLE = "bar_file_rejects"
 def ingest_bar_files(lines: DataFrame, ws: Workspace) -> DataFrame:
     """Append accepted bars to ``ingested_bars`` and rejected lines to ``bar_file_rejects``.
 
-    Returns the accepted bars of this delivery: file_path, line_no, ticker,
-    Date, close, volume.
+    Lines are parsed once.  Files that a table already has rows of are left out of it,
+    so a delivery that is run again, or was interrupted between the two tables, adds
+    each file once.  Returns the accepted bars of this delivery: file_path, line_no,
+    ticker, Date, close, volume.
     """
-    spark = lines.sparkSession
-    ensure_database(spark, ws.database)
-    parsed = B.parse_lines(lines)
+    ensure_database(lines.sparkSession, ws.database)
+    parsed = stage_table(B.parse_lines(lines), "parsed-lines")
+    _append_new_files(B.rejected_lines(parsed), ws, QUARANTINE_TABLE)
     accepted = B.accepted_bars(parsed)
-    rejected = B.rejected_lines(parsed)
-    accepted.write.mode("append").format("parquet").option("path", ws.path(ACCEPTED_TABLE)).saveAsTable(
-        ws.name(ACCEPTED_TABLE)
-    )
-    rejected.write.mode("append").format("parquet").option("path", ws.path(QUARANTINE_TABLE)).saveAsTable(
-        ws.name(QUARANTINE_TABLE)
-    )
-    return read_metric_table(spark, ws.database, ACCEPTED_TABLE)
+    _append_new_files(accepted, ws, ACCEPTED_TABLE)
+    return accepted
+
+
+def _append_new_files(rows: DataFrame, ws: Workspace, table: str) -> None:
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(ws.name(table)):
+        rows = join_small(rows, spark.table(ws.name(table)).select("file_path").distinct(), "file_path", "left_anti")
+    rows.write.mode("append").format("parquet").option("path", ws.path(table)).saveAsTable(ws.name(table))
 
 
 def run_ingest_bar_files(spark: SparkSession, tables: str) -> DataFrame:

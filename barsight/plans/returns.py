@@ -277,21 +277,27 @@ def value_weighted_return(bars: DataFrame) -> DataFrame:
 def median_return_by_date(bars: DataFrame) -> DataFrame:
     """Per date: n_returns and the exact median return (mean of the middle two when even).
 
-    Returns are first counted per (date, value), which collapses repeats and
-    equal values before the shuffle; the ranks are then found by a running
-    count over one date's distinct values.
+    Returns are first counted per (date, value), which collapses repeats and equal
+    values before the shuffle.  Counts per range of values tell which range holds
+    the middle, and only that range's values are put in order, so no task sorts all
+    returns of a date.
     """
-    values = simple_return_steps(bars).groupBy("Date", "daily_return").agg(F.sum(WEIGHT).alias("n"))
-    by_date = Window.partitionBy("Date")
-    running = by_date.orderBy("daily_return").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = values.withColumn("_upto", F.sum("n").over(running)).withColumn("_total", F.sum("n").over(by_date))
+    size = F.abs("daily_return")
+    step = F.floor(F.signum("daily_return") * F.log1p(size * 1000) * 64)  # ascends with the return
+    values = simple_return_steps(bars).groupBy("Date", "daily_return").agg(F.sum(WEIGHT).alias("n")).withColumn("_step", step)
+    ranges = values.groupBy("Date", "_step").agg(F.sum("n").alias("_in"))
+    up_to = Window.partitionBy("Date").orderBy("_step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = ranges.withColumn("_before", F.sum("_in").over(up_to) - F.col("_in")).withColumn("_total", F.sum("_in").over(Window.partitionBy("Date")))
     lo_rank = F.floor((F.col("_total") + 1) / 2)
     hi_rank = F.floor(F.col("_total") / 2) + 1
+    middle = ranges.where((F.col("_before") < hi_rank) & (lo_rank <= F.col("_before") + F.col("_in"))).drop("_in")
+    running = Window.partitionBy("Date", "_step").orderBy("daily_return").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = values.join(middle, ["Date", "_step"]).withColumn("_upto", F.col("_before") + F.sum("n").over(running))
 
     def covers(rank):
         return (F.col("_upto") - F.col("n") < rank) & (rank <= F.col("_upto"))
 
-    picked = values.groupBy("Date").agg(
+    picked = near.groupBy("Date").agg(
         F.max("_total").alias("n_returns"),
         F.max(F.when(covers(lo_rank), F.col("daily_return"))).alias("_lo"),
         F.max(F.when(covers(hi_rank), F.col("daily_return"))).alias("_hi"),

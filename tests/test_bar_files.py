@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import uuid
 
 import pandas as pd
 import pytest
 
+from barsight.plans.ingest import ACCEPTED_TABLE, QUARANTINE_TABLE, ingest_bar_files
 from barsight.sources import bar_files as B
+from barsight.sources.catalog import Workspace
 from barsight.sources.tables import read_bar_lines
 
 from helpers import tables_root
@@ -187,3 +190,15 @@ def test_made_up_edge_lines(spark):
         11: ("abc", "2024-01-05", 1.5, 1500),
         12: ("abc", "2024-01-05", 1.5, 100),
     }
+
+
+def test_a_delivery_that_runs_again_adds_nothing(spark, scratch):
+    # Made-up lines of two files.
+    lines = [("a.csv", 1, "Date,ticker,close,volume"), ("a.csv", 2, "2024-01-02,A,1.5,10"), ("a.csv", 3, "never,A,1.5,10"), ("b.csv", 1, "Date,ticker,close,volume"), ("b.csv", 2, "2024-01-03,A,2.5,10")]
+    lines = spark.createDataFrame(lines, "file_path string, line_no bigint, line string")
+    ws = Workspace(f"ingest_{uuid.uuid4().hex[:8]}", os.path.join(scratch, "ingest", uuid.uuid4().hex[:8]))
+    assert [r.close for r in ingest_bar_files(lines.where("file_path = 'a.csv'"), ws).collect()] == [1.5]
+    assert sorted(r.close for r in ingest_bar_files(lines, ws).collect()) == [1.5, 2.5]
+    assert [r.close for r in ingest_bar_files(lines.where("file_path = 'b.csv'"), ws).collect()] == [2.5]
+    assert sorted(r.close for r in spark.table(ws.name(ACCEPTED_TABLE)).collect()) == [1.5, 2.5]
+    assert spark.table(ws.name(QUARANTINE_TABLE)).count() == 1

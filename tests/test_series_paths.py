@@ -15,7 +15,7 @@ from barsight.operators.series import (
     log_return_steps,
     series_positions,
 )
-from barsight.plans.returns import _rolling_stddev
+from barsight.plans.returns import _rolling_stddev, median_return_by_date
 
 SCHEMA = "ticker string, Date date, open double, high double, low double, close double, volume bigint"
 
@@ -57,3 +57,16 @@ def test_rolling_window_crosses_blocks(spark):
     want = {p: statistics.stdev(returns[p - 5:p]) for p in range(5, len(returns) + 1)}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[p], want[p], rel_tol=1e-9) for p in want)
+
+
+def test_medians_over_many_ranges_of_returns(spark):
+    # Made-up closes: each ticker steps from 100 to a close that makes its return known.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(9)]
+    returns = {day: [((i * 37 + n * 11) % 201 - 100) / 10 ** (i % 4 + 2) for i in range(n * 7 + 4)] for n, day in enumerate(days[1:])}
+    closes = [(f"{day}-{i}", when, close) for day, own in returns.items() for i, r in enumerate(own) for when, close in ((days[0], 100.0), (day, 100.0 * (1 + r)))]
+    rows = [(ticker, when, close, close, close, close, 1) for ticker, when, close in closes if close > 0]
+    found = median_return_by_date(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.date for r in found} == set(returns)
+    for r in found:
+        own = [x for x in returns[r.date] if x > -1]
+        assert r.n_returns == len(own) and math.isclose(r.median_return, statistics.median(own), abs_tol=1e-12)

@@ -64,7 +64,7 @@ def _least(hashes: np.ndarray, k: int) -> np.ndarray:
 
 def merged(a: Column, b: Column, k: int = K) -> Column:
     """The sketch of both texts' shingles together."""
-    return F.slice(F.array_sort(F.array_union(a, b)), 1, k)
+    return F.slice(F.sort_array(F.array_union(a, b)), 1, k)
 
 
 def merged_by(rows: DataFrame, group: str, sketch: str, k: int = K) -> DataFrame:
@@ -77,7 +77,7 @@ def merged_by(rows: DataFrame, group: str, sketch: str, k: int = K) -> DataFrame
     hashes = rows.select(group, F.explode_outer(sketch).alias("__hash")).distinct()
     least = Window.partitionBy(group).orderBy(F.asc_nulls_last("__hash"))
     kept = hashes.withColumn("__place", F.row_number().over(least)).where(F.col("__place") <= k)
-    return kept.groupBy(group).agg(F.array_sort(F.collect_list("__hash")).alias(sketch))
+    return kept.groupBy(group).agg(F.sort_array(F.collect_list("__hash")).alias(sketch))
 
 
 def resemblance(a: Column, b: Column, k: int = K) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsight.functions.columns import value_present
 from barsight.operators.joins import join_small
-from barsight.plans.feed import VersionedTable
+from barsight.plans.feed import merge_into_history
 from barsight.plans.quality import missing_trading_days, quarantine_reason
 from barsight.sources.bar_files import accepted_bars, parse_lines
 from barsight.sources.catalog import Workspace, new_workspace, publish_table, stage_table
@@ -84,9 +84,8 @@ def backfill_missing_bars(
     in it and adds nothing.
     """
     spark = bars.sparkSession
-    if not spark.catalog.tableExists(ws.name(table)):
-        VersionedTable(ws, table).write(bars.select(*BAR_COLUMNS))
-    gaps = missing_trading_days(spark.table(ws.name(table)), listings, trading_days)
+    history = spark.table(ws.name(table)) if spark.catalog.tableExists(ws.name(table)) else bars
+    gaps = missing_trading_days(history, listings, trading_days)
     usable = delivered.where(value_present(F.col("close")) & (F.col("close") > 0)).withColumnRenamed("Date", "day")
     values = F.struct("close", "volume")
     offers = usable.groupBy("ticker", "day").agg(F.count("*").alias("n"), F.min(values).alias("least"), F.max(values).alias("most"))
@@ -99,7 +98,7 @@ def backfill_missing_bars(
     )
     filled = report.where("status = 'filled'").withColumnRenamed("day", "Date")
     missing = [F.lit(None).cast("double").alias(c) for c in ("open", "high", "low")]
-    filled.select("ticker", "Date", "close", "volume", *missing).write.mode("append").format("parquet").saveAsTable(ws.name(table))
+    merge_into_history(bars, filled.select("ticker", "Date", "close", "volume", *missing), ws, table)
     return report
 
 

@@ -30,12 +30,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsight.functions.dates import parse_bar_date
 from barsight.operators.joins import join_small
+from barsight.sources.catalog import stage_table
 
 REQUIRED_COLUMNS = ("Date", "ticker", "close", "volume")
 STANDARD_HEADER = "Date,ticker,close,volume"
@@ -240,29 +241,45 @@ def resent_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_from_files(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
-    """Read text files as (file_path, line_no, line) rows.
+def listed_files(files: DataFrame, base: str | None = None, named_by: str | None = None) -> DataFrame:
+    """Of a ``binaryFile`` source, each file's path and name; contents stay unread.
 
-    Each file is read whole (``binaryFile`` source, one row per file) and split
-    on line feeds, which keeps line numbers exact; delivered files are bounded
-    in size.  The path is shown relative to ``base`` when given.
+    The name is the column ``named_by`` where that is filled, otherwise the path (below ``base`` when given).
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     name = F.col("path")
     if base is not None:
-        name = F.regexp_replace(name, "^.*?" + re.escape(base.rstrip("/")) + "/", "")
-    return lines_from_text(raw.select(name.alias("file_path"), F.col("content").cast("string").alias("value")))
+        name = F.regexp_replace(name, "^.*?" + re.escape(base.rstrip("/").split(":", 1)[-1]) + "/", "")
+    if named_by is not None:
+        name = F.coalesce(named_by, name)
+    return files.select("path", name.alias("file_path"))
+
 
+def lines_from_files(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """Read text files as (file_path, line_no, line) rows; names are relative to ``base`` when given."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return numbered_lines(listed_files(files, base), [path])
 
-def lines_from_text(files: DataFrame) -> DataFrame:
-    """Split whole-file text (file_path, value) into numbered lines.
 
-    A final line feed does not start another line.
+def numbered_lines(files: DataFrame, paths: list[str]) -> DataFrame:
+    """The lines of the files found at ``paths``, numbered from 1; ``files`` gives their names (see :func:`listed_files`).
+
+    Lines end at line feeds only, and a final one does not start another line; an
+    empty file has none.  Spark reads a large file in several parts.  Lines are
+    counted within each part, and the parts before it are added from
+    one small row for each.  They are staged first, as a second read might be cut
+    into other parts.
     """
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select("file_path", F.posexplode(F.split(body, "\n", -1)).alias("_i", "line")).select(
-        "file_path", (F.col("_i") + 1).cast("long").alias("line_no"), "line"
-    )
+    spark = files.sparkSession
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths)
+    part = [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("start")]
+    read = stage_table(text.select(*part, F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")), "file-lines")
+    parts = read.groupBy("uri", "start").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("uri").orderBy("start")) - F.col("n")
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    parts = parts.select("uri", "start", (before - F.col("first") + 1).alias("shift"), F.regexp_replace(path, "^file:/+", "file:/").alias("path"))
+    named = parts.join(files.select("path", "file_path"), "path")
+    lines = join_small(read, named.select("uri", "start", "file_path", "shift"), ["uri", "start"])
+    return lines.select("file_path", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_bars_csv(spark: SparkSession, path: str, infer: bool = False, date_format: str | None = None) -> DataFrame:

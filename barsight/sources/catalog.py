@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,7 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def publish_partitioned(
-    df: DataFrame, database: str, table: str, path: str, by: str = "date"
+    df: DataFrame, database: str, table: str, path: str, by: str = "date", within: Sequence[str] = ()
 ) -> None:
     """Replace an external Parquet table, one folder per value of ``by``, and register it.
 
@@ -87,13 +88,14 @@ def publish_partitioned(
     file per folder), neighbouring values by the same task, and the folders are
     created by many tasks at once.  Without this, adaptive execution would
     coalesce a small aggregated result into a single task that creates every
-    folder in turn.
+    folder in turn.  Where one partition may be too large for a task, ``within``
+    names further columns to range over; its folder then gets several files.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     writers = max(spark.sparkContext.defaultParallelism, 1)
     (
-        df.repartitionByRange(writers, by)
+        df.repartitionByRange(writers, by, *within)
         .write.mode("overwrite")
         .format("parquet")
         .option("partitionOverwriteMode", "static")
@@ -154,7 +156,7 @@ def register_table(
     return spark.table(f"{database}.{table}")
 
 
-def switch_partitions(df: DataFrame, database: str, table: str, path: str, by: str) -> None:
+def switch_partitions(df: DataFrame, database: str, table: str, path: str, by: str, within: Sequence[str] = ()) -> None:
     """Replace the partitions that ``df`` has rows for by rewriting them elsewhere.
 
     The rows go to a new folder beside ``path``.  When all are written, the
@@ -162,12 +164,12 @@ def switch_partitions(df: DataFrame, database: str, table: str, path: str, by: s
     see every partition whole, old or new, and a run that stops halfway loses
     nothing and can be repeated.  Replaced files stay for readers that started
     earlier.  ``by`` must be filled, and the catalog must outlive the session
-    for the table to do so.
+    for the table to do so.  ``within`` is as for :func:`publish_partitioned`.
     """
     spark = df.sparkSession
     target = f"{path.rstrip('/')}-parts/{uuid.uuid4().hex[:12]}"
     writers = max(spark.sparkContext.defaultParallelism, 1)
-    df.repartitionByRange(writers, by).write.partitionBy(by).parquet(target)
+    df.repartitionByRange(writers, by, *within).write.partitionBy(by).parquet(target)
     written = [str(r[by]) for r in spark.read.schema(df.schema).parquet(target).select(by).distinct().collect()]
     name = f"`{database}`.`{table}`"
     known = {r["partition"].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}

@@ -1,8 +1,8 @@
 """Continuous ingest of vendor CSV files as they land in a folder.
 
-Each landed file is read whole (``binaryFile`` source, one row per file), split
-into numbered lines and parsed with the batch rules of
-:mod:`barsight.sources.bar_files`.  Every micro-batch writes its accepted bars
+The stream carries the names of landed files.  Each micro-batch reads the lines
+of its files, a large file in several tasks, and parses them with the batch rules
+of :mod:`barsight.sources.bar_files`.  Every micro-batch writes its accepted bars
 and its rejected lines into a folder named after the batch id, replacing that
 folder if the batch is replayed after a restart; the source's checkpoint
 records which files were taken, so each file is processed exactly once.
@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsight.sources import bar_files as B
@@ -26,20 +25,18 @@ LANDED_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files arriving in ``landing`` as a stream of (file_path, value) rows."""
+    """Files arriving in ``landing`` as a stream of their names and paths."""
     reader = spark.readStream.format("binaryFile").schema(LANDED_SCHEMA).option("recursiveFileLookup", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
-    root = landing.rstrip("/").split(":", 1)[-1] + "/"
-    relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root), "")
-    name = F.coalesce(F.col("file_path"), relative)
-    return files.select(name.alias("file_path"), F.col("content").cast("string").alias("value"))
+    return B.listed_files(reader.load(landing), landing, named_by="file_path")
 
 
 def ingest_batch(files: DataFrame, batch_id: int, accepted_root: str, rejected_root: str) -> None:
     """Parse one batch of landed files and write its results under its batch id."""
-    parsed = B.parse_lines(B.lines_from_text(files))
+    # Paths are read as patterns, so signs that have a meaning there are escaped.
+    paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", r["path"]) for r in files.select("path").collect()]
+    parsed = B.parse_lines(B.numbered_lines(files, paths))
     B.accepted_bars(parsed).write.mode("overwrite").parquet(f"{accepted_root}/batch_id={batch_id}")
     B.rejected_lines(parsed).write.mode("overwrite").parquet(f"{rejected_root}/batch_id={batch_id}")
 

@@ -54,6 +54,20 @@ def test_lines_from_files_numbers_lines(spark):
     assert {r.file_path for r in lines} == {"bars.csv"}
 
 
+def test_lines_of_a_file_read_in_parts_keep_their_numbers(spark, tmp_path):
+    want = {"long [1].csv": [f"line {i}" + "x" * (i % 40) for i in range(3000)], "carriage+returns.csv": ["a\r", "", "b\rc", ""], "empty.csv": []}
+    for name, lines in want.items():
+        (tmp_path / name).write_bytes("".join(line + "\n" for line in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        got = lines_from_files(spark, str(tmp_path), base=str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(tuple(r) for r in got) == sorted((name, i + 1, line) for name, lines in want.items() for i, line in enumerate(lines))
+
+
 def test_typed_read_rejects_files_with_other_headers(spark):
     import pytest
 

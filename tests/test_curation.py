@@ -65,6 +65,22 @@ def test_a_correction_that_voids_a_date_removes_its_return(spark, ws):
     assert "2024-10-02" not in {str(r.date) for r in got.collect()}
 
 
+def test_a_merge_rewrites_only_the_months_it_touches(spark, ws):
+    files = lambda: {(r.month, r.f) for r in spark.table(ws.name("bars")).select("month", F.input_file_name().alias("f")).distinct().collect()}
+    rows = [flat("A", "2024-01-05", 1.0), flat("A", "2024-02-05", 2.0), flat("A", "2024-02-05", 2.0), flat("B", "2024-02-05", 3.0), flat("A", None, 4.0)]
+    bars = spark.createDataFrame(rows, BARS)
+    FD.merge_into_history(bars, bars.limit(0), ws)
+    before = files()
+    assert {m for m, _ in before} == {"2024-01", "2024-02", "undated"}
+    settled = spark.createDataFrame([flat("A", "2024-02-05", 9.0), flat("A", "2024-03-01", 8.0)], BARS)
+    for _ in range(2):
+        got = FD.merge_into_history(bars, settled, ws)
+        assert sorted((r.ticker, str(r.Date), r.close) for r in got.collect()) == [
+            ("A", "2024-01-05", 1.0), ("A", "2024-02-05", 9.0), ("A", "2024-03-01", 8.0), ("A", "None", 4.0), ("B", "2024-02-05", 3.0)]
+    kept = lambda found: {(m, f) for m, f in found if m in ("2024-01", "undated")}
+    assert kept(files()) == kept(before)
+
+
 def _series(ticker, closes):
     start = day("2023-01-01")
     return [(ticker, start + dt.timedelta(i), c, c, c, c, 10) for i, c in enumerate(closes)]

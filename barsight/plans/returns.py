@@ -413,13 +413,12 @@ def beta_to_market(bars: DataFrame, min_pairs: int = 20) -> DataFrame:
         F.covar_samp("daily_return", "m").alias("_c"),
         F.var_samp("m").alias("_vm"),
         F.var_samp("daily_return").alias("_vr"),
-        F.corr("daily_return", "m").alias("_corr"),
     )
     return stats.where(F.col("n") >= min_pairs).select(
         "ticker",
         "n",
         F.when(F.col("_vm") > 0, F.col("_c") / F.col("_vm")).alias("beta"),
-        F.when((F.col("_vm") > 0) & (F.col("_vr") > 0), F.col("_corr")).alias("correlation"),
+        F.when((F.col("_vm") > 0) & (F.col("_vr") > 0), F.col("_c") / F.sqrt("_vm") / F.sqrt("_vr")).alias("correlation"),
     )
 
 

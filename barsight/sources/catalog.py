@@ -9,7 +9,9 @@ no stale partition survives.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -156,7 +158,7 @@ def register_table(
     return spark.table(f"{database}.{table}")
 
 
-def switch_partitions(df: DataFrame, database: str, table: str, path: str, by: str, within: Sequence[str] = ()) -> None:
+def switch_partitions(df: DataFrame, database: str, table: str, path: str, by: str, within: Sequence[str] = ()) -> dict[str, str]:
     """Replace the partitions that ``df`` has rows for by rewriting them elsewhere.
 
     The rows go to a new folder beside ``path``.  When all are written, the
@@ -165,6 +167,7 @@ def switch_partitions(df: DataFrame, database: str, table: str, path: str, by: s
     nothing and can be repeated.  Replaced files stay for readers that started
     earlier.  ``by`` must be filled, and the catalog must outlive the session
     for the table to do so.  ``within`` is as for :func:`publish_partitioned`.
+    Returns the new folder of each partition.
     """
     spark = df.sparkSession
     target = f"{path.rstrip('/')}-parts/{uuid.uuid4().hex[:12]}"
@@ -180,6 +183,30 @@ def switch_partitions(df: DataFrame, database: str, table: str, path: str, by: s
         else:
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {place} LOCATION '{target}/{by}={value}'")
     spark.catalog.refreshTable(f"{database}.{table}")
+    return {value: f"{target}/{by}={value}" for value in written}
+
+
+class ReplacedFolders:
+    """Removes partition folders that this object saw written and later replaced.
+
+    A job that switches the same partitions again and again would otherwise leave
+    a copy for each time.  Replaced folders stay for ``keep_seconds``, for readers
+    that started earlier.  Those of other runs are never touched.
+    """
+
+    def __init__(self, keep_seconds: float = 3600):
+        self.keep_seconds = keep_seconds
+        self.current: dict[str, str] = {}
+        self.replaced: deque[tuple[float, str]] = deque()
+
+    def switched(self, spark: SparkSession, folders: dict[str, str]) -> None:
+        """Take note of the result of :func:`switch_partitions` and remove what has been replaced for long enough."""
+        now = time.monotonic()
+        self.replaced.extend((now, self.current[value]) for value in folders if value in self.current)
+        self.current |= folders
+        while self.replaced and now - self.replaced[0][0] >= self.keep_seconds:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.replaced.popleft()[1])
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def overwrite_partitions(df: DataFrame, database: str, table: str, path: str, by: str) -> None:

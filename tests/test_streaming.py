@@ -77,6 +77,22 @@ def test_latest_state_restart_and_replay(spark, feed):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_replaced_state_folders_go_after_their_time(spark, feed, tmp_path):
+    date = feed.groupBy("Date").count().where("Date is not null").orderBy(F.desc("count"), "Date").first()["Date"]
+    rows = feed.where(F.col("Date") == date)
+    source = str(tmp_path / "source")
+    for part in range(3):
+        rows.where(F.col("update_id") % 3 == part).coalesce(1).write.mode("append").parquet(source)
+    for keep, left in ((0, 1), (3600, 3)):
+        run = f"expiry_{keep}_{os.path.basename(tempfile.mkdtemp(prefix='x')).lower()}"
+        path = str(tmp_path / run)
+        stream = U.read_update_stream(spark, source, 1)
+        U.start_latest_state(stream, run, "bar_state", path, f"{path}-checkpoint", keep_seconds=keep).awaitTermination()
+        assert len(list(tmp_path.glob(f"{run}-parts/*/Date=*"))) == left
+        got, want = spark.table(f"{run}.bar_state").select(*U.STATE_COLUMNS), latest_revisions(rows).select(*U.STATE_COLUMNS)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_file_ingest_restart(spark):
     folder = os.path.join(tables_root(), "odd")
     lines = read_bar_lines(spark, folder)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from barsight.llm.repeated_bytes import _told_apart, remove_repeated_bytes
+from barsight.llm.repeated_bytes import _strings, _told_apart, remove_repeated_bytes
 from barsight.llm.repeated_passages import remove_repeated_passages
 from barsight.llm.suffix_order import sort_suffixes
 
@@ -67,3 +67,14 @@ def test_equal_hashes_of_different_bytes_are_told_apart():
     found = _told_apart(data, np.full(6, 7, np.uint64), start, size)
     texts = [data[a : a + n].tobytes() for a, n in zip(start, size)]
     assert all((found[i] == found[j]) == (texts[i] == texts[j]) for i in range(6) for j in range(6))
+
+
+def test_strings_of_prose_travel_in_half_their_bytes():
+    # Made-up prose: random words of a small vocabulary.
+    rng = random.Random(4)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randrange(2, 9))) for _ in range(300)]
+    data = np.frombuffer(" ".join(rng.choice(words) for _ in range(30000)).encode(), np.uint8)
+    start = np.sort(np.array(rng.sample(range(len(data) - 80), 2000)))
+    size = np.full(2000, 18)
+    message = _strings(data, np.arange(2000, dtype=np.uint64), start, size, np.arange(2000), 50)
+    assert sum(map(len, message)) < (size + 49).sum() / 2

@@ -20,15 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barsight.sources import bar_files as B
+from barsight.sources.catalog import stage_table
 
 LANDED_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, file_path string"
 
 
-def read_landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files arriving in ``landing`` as a stream of their names and paths."""
+def read_landed_files(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Files arriving in ``landing`` as a stream of their names and paths.
+
+    A micro-batch takes so many new files, or files of so many bytes together, at
+    most.  Each batch costs some seconds however little it holds, so many small
+    files are taken faster by bytes.  Only one of the two bounds can be set.
+    """
     reader = spark.readStream.format("binaryFile").schema(LANDED_SCHEMA).option("recursiveFileLookup", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return B.listed_files(reader.load(landing), landing, named_by="file_path")
 
 
@@ -36,7 +46,7 @@ def ingest_batch(files: DataFrame, batch_id: int, accepted_root: str, rejected_r
     """Parse one batch of landed files and write its results under its batch id."""
     # Paths are read as patterns, so signs that have a meaning there are escaped.
     paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", r["path"]) for r in files.select("path").collect()]
-    parsed = B.parse_lines(B.numbered_lines(files, paths))
+    parsed = stage_table(B.parse_lines(B.numbered_lines(files, paths)), "parsed-lines")
     B.accepted_bars(parsed).write.mode("overwrite").parquet(f"{accepted_root}/batch_id={batch_id}")
     B.rejected_lines(parsed).write.mode("overwrite").parquet(f"{rejected_root}/batch_id={batch_id}")
 

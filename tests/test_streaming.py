@@ -119,6 +119,21 @@ def test_file_ingest_restart(spark):
     assert rejected.exceptAll(B.rejected_lines(B.parse_lines(lines))).count() == 0
 
 
+def test_many_small_files_are_taken_in_few_batches(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for i in range(10):
+        folder = landing / f"file_path={i}.csv"
+        folder.mkdir(parents=True)
+        (folder / "part").write_text(f"Date,ticker,close,volume\n2024-01-02,T{i},1.5,10\n2024-01-03,,1.5,10\n")
+    size = (folder / "part").stat().st_size
+    for bound, batches in ((100 * size, 1), (7 * size, 2)):
+        good, bad, checkpoint = (str(tmp_path / f"{n}-{batches}") for n in ("good", "bad", "checkpoint"))
+        SF.start_file_ingest(SF.read_landed_files(spark, str(landing), max_bytes_per_trigger=bound), good, bad, checkpoint).awaitTermination()
+        assert len([d for d in os.listdir(good) if d.startswith("batch_id=")]) == batches
+        assert sorted(r.ticker for r in SF.read_ingested(spark, good, ["ticker"]).collect()) == [f"T{i}" for i in range(10)]
+        assert SF.read_ingested(spark, bad, ["reason"]).where("reason = 'empty_ticker'").count() == 10
+
+
 def test_windowed_counts_restart_emits_each_window_once(spark, feed):
     root = tempfile.mkdtemp(prefix="windows-")
     source, sink, checkpoint = (os.path.join(root, n) for n in ("source", "sink", "checkpoint"))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barsight.llm.katz import discounted, discounts, katz_scores
+from barsight.llm.katz import discounted, discounts, distinct, katz_scores
 from barsight.llm.queries import run_language_model_scores
 
 
@@ -75,3 +77,30 @@ def test_documents_are_scored_by_two_preceding_words(spark, tmp_path):
     found = {r.doc_id: r for r in run_language_model_scores(spark, str(tmp_path)).collect()}
     direct = Direct([text for i, text in rows if not found[i].held_out], 3)
     assert all(math.isclose(found[i].score, direct.score(text), rel_tol=1e-9) for i, text in rows)
+
+
+def test_rounds_leave_no_shuffle_files(spark, tmp_path):
+    rng = random.Random(3)
+    # Made-up texts with about as many different pairs and triples as words.
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.5)) % 9999}" for _ in range(3000))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folders = [Path(str(d)) for d in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+    shuffled = lambda: {f: f.stat().st_size for d in folders for f in d.glob("*/shuffle_*.data") if f.exists()}
+    before = shuffled()
+    katz_scores(docs, F.col("doc_id") % 10 == 0).write.parquet(str(tmp_path / "scores"))
+    size = sum(len(text) for _, text in rows)
+    for _ in range(100):  # files are removed in the background
+        left = sum(n for f, n in shuffled().items() if f not in before)
+        if left < 2 * size:
+            break
+        time.sleep(0.1)
+    assert 0 < left < 2 * size
+
+
+def test_distinct():
+    rng = np.random.default_rng(4)
+    keys = rng.integers(0, 2**64, 500, np.uint64)
+    for hashes in (keys[:0], keys, rng.choice(keys, 5000), rng.choice(keys, 5000) ^ rng.integers(0, 4, 5000, np.uint64)):
+        unique, first, same = distinct(hashes)
+        assert (unique == np.unique(hashes)).all()
+        assert (hashes[first] == unique).all() and (unique[same] == hashes).all()

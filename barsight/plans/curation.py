@@ -42,13 +42,16 @@ def trusted_bars(bars: DataFrame, listings: DataFrame, ws: Workspace) -> DataFra
     """
     labelled = with_listing(bars, listings)
     labelled = labelled.withColumn("reason", F.when(F.col("listed").isNull(), "unlisted").otherwise(quarantine_reason()))
-    good, values = labelled.where("reason is null"), F.struct(*[c for c in bars.columns if c not in ("ticker", "Date")])
+    values = F.struct(*[c for c in bars.columns if c not in ("ticker", "Date")])
     # Equal bars have one smallest and largest value: no day's bars are gathered to compare them.
-    days = stage_table(good.groupBy("listed", "Date").agg(F.min(values).alias("_least"), F.max(values).alias("_most")), "bar-days")
-    agreed = days.where("_least = _most").select(F.col("listed").alias("ticker"), "Date", "_least.*").select(*bars.columns)
-    torn = good.join(days.where("_least <> _most"), ["listed", "Date"], "left_semi").withColumn("reason", F.lit("conflicting"))
+    days = labelled.where("reason is null").groupBy("listed", "Date").agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    days = stage_table(days.select("listed", "Date", "_least.*", (F.col("_least") != F.col("_most")).alias("_torn")), "bar-days")
+    agreed = days.where("not _torn").withColumnRenamed("listed", "ticker").select(*bars.columns)
     publish_table(agreed, ws.database, TRUSTED, ws.path(TRUSTED))
-    rejected = labelled.where("reason is not null").unionByName(torn).select(*bars.columns, "reason")
+    # Only good bars are in the days, so one pass over all bars finds the rejected ones of both kinds.
+    found = labelled.join(days.where("_torn").select("listed", "Date", "_torn"), ["listed", "Date"], "left")
+    reason = F.coalesce("reason", F.when(F.col("_torn"), "conflicting"))
+    rejected = found.withColumn("reason", reason).where("reason is not null").select(*bars.columns, "reason")
     publish_table(rejected, ws.database, UNTRUSTED, ws.path(UNTRUSTED))
     return bars.sparkSession.table(ws.name(TRUSTED))
 

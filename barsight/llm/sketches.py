op9_document_fingerprints: merge each pair of sketches once

Symptom: fingerprinting took 748 task seconds for each GB of documents, two thirds of it in the JVM.
Evidence: in the slowest stage each pair of sketches was merged up to nine times for a row, because the merging stood behind conditions, where Spark doesn't recognise repeated expressions; on the Python side np.unique took most of the time that choosing the least hashes needs.
Fix: resemblance and containment are stated without conditions, so all figures of a row share one merged sketch; distinct hashes are found by sorting, and texts are hashed in parts that fit the processor's cache.
Effect: at 0.6 GB of input CPU 768 -> 545 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5633 -> 3235 s, shuffle 6.90 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 704 -> 453 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -22,6 +22,8 @@ from barsight.llm.text_arrays import byte_sums, chunks, every, stretch, utf8
 
 K = 256
 SHINGLE_BYTES = 8
+#: Texts are hashed by as many bytes at a time as leave the arrays over them in the processor's cache.
+PART_BYTES = 64 << 10
 
 
 def bottom_k(text: Column, k: int = K, shingle: int = SHINGLE_BYTES) -> Column:
@@ -41,7 +43,7 @@ def bottom_k(text: Column, k: int = K, shingle: int = SHINGLE_BYTES) -> Column:
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray, shingle: int):
-    for a, b in chunks(bounds):
+    for a, b in chunks(bounds, PART_BYTES):
         own = (bounds[a : b + 1] - bounds[a]).tolist()
         sums = byte_sums(data[bounds[a] : bounds[b]])
         hashes = every(sums, shingle).view(np.int64)
@@ -55,11 +57,19 @@ def _shingles(data: np.ndarray, bounds: np.ndarray, shingle: int):
 def _least(hashes: np.ndarray, k: int) -> np.ndarray:
     enough = 2 * k
     while enough < len(hashes):
-        least = np.unique(np.partition(hashes, enough)[:enough])
+        least = _distinct(np.partition(hashes, enough)[:enough])
         if len(least) > k:  # the largest may have equals that were left out, but none smaller was
             return least[:k]
         enough *= 4
-    return np.unique(hashes)[:k]
+    return _distinct(hashes)[:k]
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, which hashes integers first and takes several times as long."""
+    ordered = np.sort(hashes)
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return ordered[new]
 
 
 def merged(a: Column, b: Column, k: int = K) -> Column:
@@ -83,7 +93,10 @@ def merged_by(rows: DataFrame, group: str, sketch: str, k: int = K) -> DataFrame
 def resemblance(a: Column, b: Column, k: int = K) -> Column:
     """Estimated share of the two texts' shingles that both have; 1 if neither has any."""
     both = merged(a, b, k)
-    return F.when(F.size(both) == 0, 1.0).otherwise(F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both))
+    n = F.size(both)
+    # Added to both sides, not a case of its own: Spark works out what is repeated only once where no condition guards it.
+    none = (n == 0).cast("int")
+    return (F.size(F.array_intersect(both, F.array_intersect(a, b))) + none) / (n + none)
 
 
 def distinct_shingles(a: Column, k: int = K) -> Column:
@@ -95,4 +108,5 @@ def distinct_shingles(a: Column, k: int = K) -> Column:
 def containment(a: Column, b: Column, k: int = K) -> Column:
     """Estimated share of ``a``'s shingles that ``b`` has too; 1 if ``a`` has none."""
     shared = resemblance(a, b, k) * distinct_shingles(merged(a, b, k), k)
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.least(F.lit(1.0), shared / distinct_shingles(a, k)))
+    none = (F.size(a) == 0).cast("int")
+    return F.least(F.lit(1.0), (shared + none) / (distinct_shingles(a, k) + none))

@@ -149,6 +149,28 @@ def test_sketches(spark):
     assert abs(r[0] - 1 / 3) < 0.1 and r[1] < 0.05 and r[2] > 0.75 and abs(r[3] - 3990) < 900 and r[4] == 1
 
 
+def test_comparing_sketches_that_are_empty_or_missing(spark):
+    some = [-9, -5, 3]
+    rows = [([], []), ([], some), (some, []), (some, some), (some, [-9, 4]), (None, some), (some, None)]
+    a, b = F.col("a"), F.col("b")
+    sketches = spark.createDataFrame(rows, "a array<long>, b array<long>").coalesce(1)
+    # No condition stands around the merged sketch, so Spark merges once for all figures of a row.
+    assert "CASE" not in sketches.select(resemblance(a, b))._jdf.queryExecution().optimizedPlan().toString()
+    found = sketches.select(resemblance(a, b), containment(a, b), resemblance(a, b, 2))
+    assert [tuple(r)[:2] for r in found.collect()] == [(1.0, 1.0), (0.0, 1.0), (0.0, 0.0), (1.0, 1.0), (0.25, 1 / 3), (None, 1.0), (None, 1.0)]
+    assert [r[2] for r in found.collect()] == [1.0, 0.0, 0.0, 1.0, 0.5, None, None]
+
+
+def test_a_sketch_has_the_least_of_all_different_hashes(spark):
+    texts = [None, "", "a", "ab" * 900, "".join(chr(97 + i * i % 23) for i in range(900)), "é" * 5 + "x" * 70_000, "0123456789" * 3 + "".join(map(str, range(3000)))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", bottom_k(F.col("text"), 16).alias("few"), bottom_k(F.col("text"), 1 << 20).alias("all")).collect()
+    for r in rows:
+        data = (r.text or "").encode()
+        shingles = {data[i : i + 8] for i in range(max(1, len(data) - 7))} - {b""}
+        assert len(r["all"]) == len(shingles)
+        assert r["all"] == sorted(set(r["all"])) and r.few == r["all"][:16]
+
+
 def test_more_shingles_than_32_bits_can_tell_apart(spark):
     # The made-up sketch of about 2**40 shingles.
     sketch = [-(2**63) + i * 2**24 for i in range(1, 257)]

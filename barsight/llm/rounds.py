@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -127,24 +128,32 @@ def in_rounds(
 def in_stored_rounds(
     docs: DataFrame,
     identity: list[str],
-    step: Callable[[pa.Table, int, int, Replies], pa.Table],
+    step: Callable[[pa.Table, int, int, int, Replies], pa.Table],
     answers: list[Callable[[list[list[bytes]]], list[list[bytes]]]],
     schema: str,
+    unaided: int = 1,
 ) -> DataFrame:
     """``in_rounds``, but each round runs at once and leaves nothing on disk but its answers.
 
     The answers are tables in the checkpoint folder.  The documents are read and
-    dealt over the blocks again in every round.
+    dealt over the blocks again in every round.  ``step`` gets the round's number
+    before the replies.  The first ``unaided`` rounds ask what no earlier answer
+    bears on, so they get no replies and none are sent to them.
     """
     parts, blocks = _dealt(docs, identity)
-    grouped, told = blocks.groupBy("__block"), None
+    told: list[DataFrame] = []
+
+    def stepped(number: int, schema: str) -> DataFrame:
+        if number < unaided:
+            return blocks.groupBy("__block").applyInArrow(lambda table: step(table, table["__block"][0].as_py(), parts, number, []), schema)
+        dealt = reduce(DataFrame.unionAll, told).repartitionById(parts, "__block").groupBy("__block")
+        return blocks.groupBy("__block").cogroup(dealt).applyInArrow(lambda table, replies: step(table, table["__block"][0].as_py(), parts, number, _by_round(replies)), schema)
+
     for number, answer in enumerate(answers):
         with _shuffles_removed(docs.sparkSession):
-            out = grouped.applyInArrow(_first(step, parts) if told is None else _told(step, parts), MESSAGE)
-            stored = stage_table(out.repartitionById(parts, "__part").groupBy("__part").applyInArrow(_answer(answer, number), MESSAGE), "answers")
-        told = stored if told is None else told.unionAll(stored)
-        grouped = blocks.groupBy("__block").cogroup(told.repartitionById(parts, "__block").groupBy("__block"))
-    return grouped.applyInArrow(_told(step, parts), schema)
+            asked = stepped(number, MESSAGE).repartitionById(parts, "__part").groupBy("__part")
+            told.append(stage_table(asked.applyInArrow(_answer(answer, number), MESSAGE), "answers"))
+    return stepped(len(answers), schema)
 
 
 @contextmanager
@@ -167,15 +176,12 @@ def _dealt(docs: DataFrame, identity: list[str]) -> tuple[int, DataFrame]:
     return parts, docs.withColumn("__block", F.pmod(F.xxhash64(*identity), F.lit(parts)).cast("int")).repartitionById(parts, "__block")
 
 
-def _told(step, parts: int):
-    def run(table: pa.Table, told: pa.Table) -> pa.Table:
-        rows = sorted(zip(told["round"].to_pylist(), told["__part"].to_pylist(), told["data"].to_pylist(), strict=True), key=lambda r: r[:2])
-        replies: Replies = [[] for _ in range(rows[-1][0] + 1)]
-        for number, _, data in rows:
-            replies[number].append(data)
-        return step(table, table["__block"][0].as_py(), parts, replies)
-
-    return run
+def _by_round(told: pa.Table) -> Replies:
+    rows = sorted(zip(told["round"].to_pylist(), told["__part"].to_pylist(), told["data"].to_pylist(), strict=True), key=lambda r: r[:2])
+    replies: Replies = [[] for _ in range(rows[-1][0] + 1)]
+    for number, _, data in rows:
+        replies[number].append(data)
+    return replies
 
 
 def _first(step, parts: int):

@@ -9,11 +9,13 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barsight.llm.katz import discounted, discounts, distinct, katz_scores
 from barsight.llm.queries import run_language_model_scores
+from barsight.llm.rounds import in_stored_rounds, messages
 
 
 class Direct:
@@ -97,6 +99,17 @@ def test_rounds_leave_no_shuffle_files(spark, tmp_path):
     assert 0 < left < 2 * size
 
 
+def test_rounds_that_need_no_answers_get_none(spark):
+    def step(table, block, parts, number, replies):
+        if number < 3:
+            return messages(block, number, [[bytes([len(replies)])]] * parts)
+        return pa.table({"heard": [[reply[0][0][0] for reply in replies]]})
+
+    docs = spark.createDataFrame([(i,) for i in range(50)], "doc_id long")
+    found = in_stored_rounds(docs, ["doc_id"], step, [list] * 3, "heard array<long>", unaided=2)
+    assert {tuple(r.heard) for r in found.collect()} == {(0, 0, 2)}
+
+
 def test_distinct():
     rng = np.random.default_rng(4)
     keys = rng.integers(0, 2**64, 500, np.uint64)
